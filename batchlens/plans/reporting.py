@@ -1,0 +1,31 @@
+"""Counts reported alongside a job's result, without an extra pass.
+
+A job attaches an ``Observation`` to its plan; Spark fills it in while the
+caller's action runs.  ``reported(name)`` returns the metrics of the last
+run of that job (it waits until an action on the result has finished).
+"""
+
+from __future__ import annotations
+
+import logging
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Observation
+
+_log = logging.getLogger("batchlens")
+_observations: dict[str, Observation] = {}
+_ids = count()
+
+
+def observe(df: DataFrame, name: str, **metrics: Column) -> DataFrame:
+    """Attach named metrics to ``df``; they are collected by the next action on it."""
+    obs = Observation(f"{name}_{next(_ids)}")
+    _observations[name] = obs
+    return df.observe(obs, *[m.alias(k) for k, m in metrics.items()])
+
+
+def reported(name: str) -> dict:
+    """Metrics of the last run of job ``name`` (after an action on its result)."""
+    values = _observations[name].get
+    _log.info("%s: %s", name, values)
+    return values
