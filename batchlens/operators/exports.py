@@ -114,9 +114,10 @@ def export_rows(lines: DataFrame) -> DataFrame:
     return parse_lines(data)
 
 
-def valid_rows(parsed: DataFrame) -> DataFrame:
-    """The typed batch rows of the valid lines: the 20 columns plus provenance."""
-    return parsed.filter(F.col("reject_reason").isNull()).select(*BATCH_COLUMNS, "file_name", "line_no", "arrived_at")
+def valid_rows(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed batch rows of the valid lines: the 20 columns plus provenance (and ``keep``)."""
+    cols = [*BATCH_COLUMNS, "file_name", "line_no", "arrived_at", *keep]
+    return parsed.filter(F.col("reject_reason").isNull()).select(*cols)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

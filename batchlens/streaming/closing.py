@@ -1,0 +1,131 @@
+"""Per-period aggregates over the export stream that close after a grace period.
+
+Each period (a brew month or day) stays open until arrival time passes its
+close time; rows arriving later are counted as late and nowhere else.  The
+stateful step keeps running totals only for open periods (event-time
+timeout on the arrival watermark) and emits append-only rows:
+
+* ``kind = 'delta'``: what a micro-batch added to a period (on-time counts
+  and sums, late count), so the current totals of every period, open or
+  closed, are the sum of its deltas;
+* ``kind = 'closed'``: once per period, its final on-time totals, emitted
+  when the period closes and its state is dropped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from batchlens.streaming.ingest import EVENT_TIME
+
+
+def _value_fields(values: Sequence[str]) -> list[str]:
+    fields = []
+    for v in values:
+        fields += [f"sum_{v} DOUBLE", f"cnt_{v} BIGINT", f"nan_{v} BIGINT"]
+    return fields
+
+
+def output_schema(period: str, values: Sequence[str]) -> str:
+    return ", ".join(
+        [f"{period} DATE", "kind STRING", "n_rows BIGINT", "n_late BIGINT", *_value_fields(values)]
+    )
+
+
+def state_schema(values: Sequence[str]) -> str:
+    return ", ".join(["close_ms BIGINT", "n_rows BIGINT", *_value_fields(values)])
+
+
+def closing_totals(rows: DataFrame, period: str, close_at: str, values: Sequence[str]) -> DataFrame:
+    """Stream of delta and closed rows per ``period`` (see the module docstring).
+
+    ``rows`` is a stream with ``arrived_at``, the ``period`` key (DATE), its
+    ``close_at`` (TIMESTAMP_NTZ), the value columns and the event-time
+    column carrying the stream's arrival watermark; a row is on time when
+    ``arrived_at < close_at``.  Periods close when that watermark passes
+    their close time.
+    """
+    values = list(values)
+    n_state = 2 + 3 * len(values)
+
+    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (p,) = key
+        cols = ["kind", "n_rows", "n_late"] + [f"{k}_{v}" for v in values for k in ("sum", "cnt", "nan")]
+        if state.hasTimedOut:
+            saved = state.get
+            state.remove()
+            out = {"kind": "closed", "n_rows": saved[1], "n_late": 0}
+            for i, v in enumerate(values):
+                out[f"sum_{v}"], out[f"cnt_{v}"], out[f"nan_{v}"] = saved[2 + 3 * i : 5 + 3 * i]
+            yield pd.DataFrame([{period: p, **out}], columns=[period, *cols])
+            return
+        saved = list(state.get) if state.exists else [None, 0] + [0.0, 0, 0] * len(values)
+        delta = {"kind": "delta", "n_rows": 0, "n_late": 0}
+        for v in values:
+            delta.update({f"sum_{v}": 0.0, f"cnt_{v}": 0, f"nan_{v}": 0})
+        close_ms = saved[0]
+        for pdf in batches:
+            on_time = pdf["arrived_at"] < pdf["close_at"]
+            delta["n_late"] += int((~on_time).sum())
+            delta["n_rows"] += int(on_time.sum())
+            if close_ms is None and len(pdf):
+                close_ms = int(pdf["_close_ms"].iloc[0])
+            kept = pdf[on_time]
+            for v in values:
+                nan_flag = kept[f"_nan_{v}"].astype(bool)
+                x = kept[v][~nan_flag]
+                delta[f"sum_{v}"] += float(x.sum(skipna=True))
+                delta[f"cnt_{v}"] += int(x.notna().sum())
+                delta[f"nan_{v}"] += int(nan_flag.sum())
+        if delta["n_rows"] or delta["n_late"]:
+            yield pd.DataFrame([{period: p, **delta}], columns=[period, *cols])
+        if delta["n_rows"] or state.exists:
+            totals = [close_ms, saved[1] + delta["n_rows"]]
+            for i, v in enumerate(values):
+                totals += [
+                    saved[2 + 3 * i] + delta[f"sum_{v}"],
+                    saved[3 + 3 * i] + delta[f"cnt_{v}"],
+                    saved[4 + 3 * i] + delta[f"nan_{v}"],
+                ]
+            if close_ms <= state.getCurrentWatermarkMs():
+                # The period's close time has passed while it still had data
+                # in this micro-batch: close it now instead of by timeout.
+                if state.exists:
+                    state.remove()
+                out = {"kind": "closed", "n_rows": totals[1], "n_late": 0}
+                for i, v in enumerate(values):
+                    out[f"sum_{v}"], out[f"cnt_{v}"], out[f"nan_{v}"] = totals[2 + 3 * i : 5 + 3 * i]
+                yield pd.DataFrame([{period: p, **out}], columns=[period, *cols])
+            else:
+                state.update(tuple(totals[:n_state]))
+                state.setTimeoutTimestamp(close_ms)
+
+    prepared = rows.select(
+        "arrived_at",
+        EVENT_TIME,
+        period,
+        close_at,
+        F.unix_millis(F.col(close_at).cast("timestamp")).alias("_close_ms"),
+        *[F.col(v).cast("double").alias(v) for v in values],
+        *[F.coalesce(F.isnan(F.col(v).cast("double")), F.lit(False)).alias(f"_nan_{v}") for v in values],
+    )
+    return (
+        prepared.groupBy(period)
+        .applyInPandasWithState(
+            step, output_schema(period, values), state_schema(values), "append", GroupStateTimeout.EventTimeTimeout
+        )
+    )
+
+
+def period_totals(deltas: DataFrame, period: str, values: Sequence[str]) -> DataFrame:
+    """Current totals per period from the emitted delta rows (batch read of the sink)."""
+    d = deltas.filter(F.col("kind") == "delta")
+    aggs = [F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late")]
+    for v in values:
+        aggs += [F.sum(f"sum_{v}").alias(f"sum_{v}"), F.sum(f"cnt_{v}").alias(f"cnt_{v}"), F.sum(f"nan_{v}").alias(f"nan_{v}")]
+    return d.groupBy(period).agg(*aggs)
