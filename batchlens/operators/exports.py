@@ -24,7 +24,9 @@ from batchlens.schema import BATCH_COLUMNS, BATCH_TYPES, EXPORT_HEADER
 # One CSV field: a quoted field with doubled quotes inside, or unquoted text.
 _FIELD = r'"(?:[^"]|"")*"|[^,"]*'
 RECORD_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*\z"
-FIELD_PATTERN = rf"(?:^|,)({_FIELD})"
+# Applied to the record with a comma in front, so every field follows a comma
+# and no match is empty.
+FIELD_PATTERN = rf",({_FIELD})"
 
 INT_PATTERN = r"^[+-]?[0-9]+\z"
 DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
@@ -48,7 +50,7 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
 
 def split_record(text: Column) -> tuple[Column, Column]:
     """(well_formed, raw fields) of a CSV record; raw fields keep their quotes."""
-    return text.rlike(RECORD_PATTERN), F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    return text.rlike(RECORD_PATTERN), F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
 
 def field_value(raw: Column) -> Column:

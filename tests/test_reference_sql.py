@@ -4,14 +4,14 @@ import os
 
 import pytest
 
-from batchlens.plans import batch, reference_sql, reference_sql_names
+from batchlens.plans import batch, exports, reference_sql, reference_sql_names
 from tests.support import duck_rows, same_rows
 
 JOBS = reference_sql_names()
 
 
 def _job(name):
-    return getattr(batch, name)
+    return getattr(batch, name, None) or getattr(exports, name)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -27,7 +27,7 @@ def test_matches_reference_sql(spark, name, folder):
 
 
 def test_every_reference_has_a_job():
-    assert all(hasattr(batch, n) for n in JOBS)
+    assert all(hasattr(batch, n) or hasattr(exports, n) for n in JOBS)
 
 
 def test_ordered_jobs_keep_their_order(spark, small_dir):
