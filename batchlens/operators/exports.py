@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,13 +39,16 @@ def strip_cr(line: Column) -> Column:
 
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
-    """Lines of the earliest delivery of each file, with a ``redelivery`` flag on the others.
+    """Lines with a ``redelivery`` flag: true unless the line belongs to its file's earliest delivery.
 
-    The window is partitioned by file name: a file holds at most a few
-    hundred lines per delivery, so no partition can grow with the data.
+    The earliest arrival per file is a partial aggregate (one row per file
+    and task before the shuffle) joined back on the file name, so even a
+    file holding a large share of all lines is never gathered in one task;
+    adaptive execution splits a skewed join key.
     """
-    first = F.min("arrived_at").over(Window.partitionBy("file_name"))
-    return lines.withColumn("redelivery", F.col("arrived_at") > first)
+    first = lines.groupBy("file_name").agg(F.min("arrived_at").alias("_first_at"))
+    flagged = lines.join(first, on="file_name", how="inner")
+    return flagged.withColumn("redelivery", F.col("arrived_at") > F.col("_first_at")).drop("_first_at")
 
 
 def split_record(text: Column) -> tuple[Column, Column]:

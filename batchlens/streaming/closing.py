@@ -41,7 +41,9 @@ def state_schema(values: Sequence[str]) -> str:
     return ", ".join(["close_ms BIGINT", "n_rows BIGINT", *_value_fields(values)])
 
 
-def closing_totals(rows: DataFrame, period: str, close_at: str, values: Sequence[str]) -> DataFrame:
+def closing_totals(
+    rows: DataFrame, period: str, close_at: str, values: Sequence[str], salts: int = 16
+) -> DataFrame:
     """Stream of delta and closed rows per ``period`` (see the module docstring).
 
     ``rows`` is a stream with ``arrived_at``, the ``period`` key (DATE), its
@@ -49,12 +51,17 @@ def closing_totals(rows: DataFrame, period: str, close_at: str, values: Sequence
     column carrying the stream's arrival watermark; a row is on time when
     ``arrived_at < close_at``.  Periods close when that watermark passes
     their close time.
+
+    Each period's state is split into ``salts`` sub-states by a hash of the
+    line's identity, so a period holding much of the stream is processed by
+    several tasks; every emitted row is a partial sum, added up per period
+    by :func:`period_totals` and :func:`closed_totals`.
     """
     values = list(values)
     n_state = 2 + 3 * len(values)
 
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (p,) = key
+        p = key[0]
         cols = ["kind", "n_rows", "n_late"] + [f"{k}_{v}" for v in values for k in ("sum", "cnt", "nan")]
         if state.hasTimedOut:
             saved = state.get
@@ -105,9 +112,11 @@ def closing_totals(rows: DataFrame, period: str, close_at: str, values: Sequence
                 state.update(tuple(totals[:n_state]))
                 state.setTimeoutTimestamp(close_ms)
 
+    salt = F.pmod(F.xxhash64("file_name", "line_no", "arrived_at"), F.lit(salts)).cast("int")
     prepared = rows.select(
         "arrived_at",
         EVENT_TIME,
+        salt.alias("_salt"),
         period,
         close_at,
         F.unix_millis(F.col(close_at).cast("timestamp")).alias("_close_ms"),
@@ -115,16 +124,20 @@ def closing_totals(rows: DataFrame, period: str, close_at: str, values: Sequence
         *[F.coalesce(F.isnan(F.col(v).cast("double")), F.lit(False)).alias(f"_nan_{v}") for v in values],
     )
     return (
-        prepared.groupBy(period)
+        prepared.groupBy(period, "_salt")
         .applyInPandasWithState(
             step, output_schema(period, values), state_schema(values), "append", GroupStateTimeout.EventTimeTimeout
         )
     )
 
 
-def period_totals(deltas: DataFrame, period: str, values: Sequence[str]) -> DataFrame:
-    """Current totals per period from the emitted delta rows (batch read of the sink)."""
-    d = deltas.filter(F.col("kind") == "delta")
+def period_totals(deltas: DataFrame, period: str, values: Sequence[str], kind: str = "delta") -> DataFrame:
+    """Totals per period from the emitted rows (batch read of the sink).
+
+    With ``kind='delta'`` these are the current totals of every period, open
+    or closed; with ``kind='closed'`` the final totals of closed periods.
+    """
+    d = deltas.filter(F.col("kind") == kind)
     aggs = [F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late")]
     for v in values:
         aggs += [F.sum(f"sum_{v}").alias(f"sum_{v}"), F.sum(f"cnt_{v}").alias(f"cnt_{v}"), F.sum(f"nan_{v}").alias(f"nan_{v}")]
