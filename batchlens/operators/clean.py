@@ -68,7 +68,9 @@ def split_ratio(
     number of pieces (NULL for NULL text).
     """
     pieces = split_text(F.col(col), sep)
-    new = {f"{prefix}{k + 1}": parse_decimal(F.get(pieces, k)) for k in range(parts)}
+    # One transform parses the leading parts, keeping the generated code small.
+    values = F.transform(F.slice(pieces, 1, parts), parse_decimal)
+    new = {f"{prefix}{k + 1}": F.get(values, k) for k in range(parts)}
     if count_col:
         new = {count_col: F.when(F.col(col).isNotNull(), F.size(pieces)), **new}
     return df.withColumns(new)

@@ -102,5 +102,6 @@ def run_analysis(spark: SparkSession, raw: DataFrame, output_dir: str, seed: int
 
 def brewery_analysis_run(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole job over a data folder's batch records; returns the written report's lines."""
-    raw = spread(spark.read.schema(BATCH_SCHEMA).parquet(table_path(base_dir, "brew_batches")))
+    path = table_path(base_dir, "brew_batches")
+    raw = spread(spark.read.schema(BATCH_SCHEMA).parquet(path))
     return run_analysis(spark, raw, output_dir or scratch_path(spark, "analysis"))

@@ -4,14 +4,16 @@ import os
 
 import pytest
 
-from batchlens.plans import batch, exports, reference_sql, reference_sql_names
+from batchlens.plans import batch, exports, insights, reference_sql, reference_sql_names
+
+MODULES = (batch, exports, insights)
 from tests.support import duck_rows, same_rows
 
 JOBS = reference_sql_names()
 
 
 def _job(name):
-    return getattr(batch, name, None) or getattr(exports, name)
+    return next(getattr(m, name) for m in MODULES if hasattr(m, name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -27,7 +29,7 @@ def test_matches_reference_sql(spark, name, folder):
 
 
 def test_every_reference_has_a_job():
-    assert all(hasattr(batch, n) or hasattr(exports, n) for n in JOBS)
+    assert all(any(hasattr(m, n) for m in MODULES) for n in JOBS)
 
 
 def test_ordered_jobs_keep_their_order(spark, small_dir):
