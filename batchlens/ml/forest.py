@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -111,6 +113,21 @@ def tune_forest(
     return TunedForest(grid, best, model, train_rows, list(feature_names))
 
 
+def fit_pipeline(
+    train: DataFrame,
+    features: Sequence[str],
+    label: str,
+    num_trees: int = 20,
+    max_depth: int = 5,
+    seed: int = 42,
+) -> PipelineModel:
+    """Assembler and forest fitted together, so the model scores plain tables with the feature columns."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol="vec", handleInvalid="error")
+    regressor = forest(num_trees, max_depth, seed).setLabelCol("label_d")
+    prepared = train.withColumn("label_d", F.col(label).cast("double"))
+    return Pipeline(stages=[assembler, regressor]).fit(prepared)
+
+
 def predict(model: RandomForestRegressionModel, rows: DataFrame, out: str = "prediction") -> DataFrame:
     """Add the model's unrounded prediction for rows with an ``ARRAY<DOUBLE>`` ``features`` column."""
     scored = model.transform(rows.withColumn("vec", array_to_vector(F.col("features"))))

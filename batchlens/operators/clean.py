@@ -47,6 +47,21 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     ).withColumn("n_duplicates", F.col("n_rows") - F.col("n_distinct"))
 
 
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns to the given types in one projection; values that do not fit become NULL.
+
+    Text such as ``8.7`` reaches an integer type through DOUBLE (truncated
+    toward zero), as a plain cast would under non-ANSI rules.
+    """
+    out = {}
+    for c, t in types.items():
+        x = F.col(c)
+        if t.lower() in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
+            x = x.try_cast("double")
+        out[c] = x.try_cast(t)
+    return df.withColumns(out)
+
+
 def truncate_to_int(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Cast scores to INT, truncating toward zero (8.99 gives 8); NaN or overflow give NULL."""
     return df.withColumns({c: F.col(c).try_cast("int") for c in cols})

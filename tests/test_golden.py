@@ -149,3 +149,21 @@ def test_ties_go_to_the_lower_centre(spark):
     pts = spark.createDataFrame([([5.0],)], "features array<double>")
     row = assign_clusters(pts, [[0.0], [10.0]]).first()
     assert row["cluster"] == 0 and math.isclose(row["distance"], 5.0)
+
+
+def test_cast_map_and_preview(raw, spark):
+    text = spark.createDataFrame([("8.7",), ("x",), (None,)], "q string")
+    got = [r["q"] for r in clean.cast_columns(text, {"q": "int"}).collect()]
+    assert got == [8, None, None]
+    preview = profile.first_rows(raw, 3, [F.col("total_sales").desc()]).collect()
+    assert [r["total_sales"] for r in preview] == [1200.0, 1100.0, 1000.0]
+
+
+def test_pipeline_scores_plain_tables(raw):
+    from batchlens.ml.forest import fit_pipeline
+
+    rows = clean.prepare_batches(raw).na.drop(subset=["brew_ratio", "sales_efficiency"])
+    feats = ["fermentation_time", "temperature", "ph_level", "bitterness"]
+    model = fit_pipeline(rows, feats, "quality_score", num_trees=5, max_depth=3)
+    scored = model.transform(rows).select("prediction").collect()
+    assert len(scored) == rows.count() and all(r["prediction"] is not None for r in scored)
