@@ -1,8 +1,8 @@
 """Cleaning, profiling, trend, rolling, correlation and control-chart jobs.
 
-Lineage follows the original analysis: profiles of the raw records read
-every row (incomplete rows and copies included), while the cleaning-stage
-analyses read the enriched table of :func:`prepare_batches`.
+Profiles of the raw records read every row (incomplete rows and copies
+included); the analyses of cleaned data read the enriched table of
+:func:`prepare_batches`.
 """
 
 from __future__ import annotations
