@@ -167,3 +167,19 @@ def test_pipeline_scores_plain_tables(raw):
     model = fit_pipeline(rows, feats, "quality_score", num_trees=5, max_depth=3)
     scored = model.transform(rows).select("prediction").collect()
     assert len(scored) == rows.count() and all(r["prediction"] is not None for r in scored)
+
+
+def test_inferred_read_types_the_date_column(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from batchlens.sources.tables import read_csv_inferred
+
+    path = tmp_path / "batches.csv"
+    path.write_text(GOLDEN_CSV)
+    inferred = read_csv_inferred(spark, str(path))
+    assert inferred.columns[:3] == ["batch_id", "brew_date", "beer_style"]
+    assert isinstance(inferred.schema["brew_date"].dataType, T.TimestampType)
+    assert isinstance(inferred.schema["quality_score"].dataType, T.DoubleType)
+    typed = read_csv_typed(spark, str(path))
+    assert isinstance(typed.schema["brew_date"].dataType, T.StringType)
+    assert inferred.count() == typed.count() == 13
