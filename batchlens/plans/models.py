@@ -9,6 +9,7 @@ and pending-batch scores all come from one tuning run.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,17 @@ from batchlens.schema import FEATURE_COLUMNS
 from batchlens.sources.tables import read_pending
 
 _lock = threading.Lock()
+_key_locks: dict[tuple, threading.Lock] = {}
 _forests: dict[tuple, TunedForest] = {}
 _segments: dict[tuple, Segmentation] = {}
 
 
+def _lock_for(key: tuple) -> threading.Lock:
+    """One lock per fitted model, so different models can be fitted at the same time."""
+    with _lock:
+        return _key_locks.setdefault(key, threading.Lock())
+
+
 def _key(spark: SparkSession, base_dir: str, *extra) -> tuple:
     return (spark.sparkContext.applicationId, base_dir.rstrip("/"), *extra)
 
@@ -35,7 +43,7 @@ def _key(spark: SparkSession, base_dir: str, *extra) -> tuple:
 def tuned_forest(spark: SparkSession, base_dir: str, seed: int = 42) -> TunedForest:
     """The forest tuned on the training side of the keyed split (fitted once per folder)."""
     key = _key(spark, base_dir, seed)
-    with _lock:
+    with _lock_for(key):
         if key not in _forests:
             sides = split_model_rows(spark, base_dir, seed=seed)
             train = sides.filter(F.col("side") == "train")
@@ -46,7 +54,7 @@ def tuned_forest(spark: SparkSession, base_dir: str, seed: int = 42) -> TunedFor
 def segmentation(spark: SparkSession, base_dir: str, k: int = 3, scaled: bool = False, seed: int = 42) -> Segmentation:
     """K-means on all model rows (scaled by standard deviation when asked), fitted once per folder."""
     key = _key(spark, base_dir, k, scaled, seed)
-    with _lock:
+    with _lock_for(key):
         if key not in _segments:
             _segments[key] = fit_kmeans(_cluster_rows(spark, base_dir, scaled), k=k, seed=seed)
         return _segments[key]
@@ -191,13 +199,19 @@ def scaled_kmeans_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "cluster INT, center ARRAY<DOUBLE>, n_rows BIGINT, silhouette DOUBLE")
 
 
-def kmeans_k_sweep(spark: SparkSession, base_dir: str, ks=range(2, 9)) -> DataFrame:
-    """Cost, silhouette and smallest cluster of k-means for each k, to choose the number of segments."""
-    rows = []
-    for k in ks:
+def kmeans_k_sweep(spark: SparkSession, base_dir: str, ks=range(2, 9), parallelism: int = 4) -> DataFrame:
+    """Cost, silhouette and smallest cluster of k-means for each k, to choose the number of segments.
+
+    The fits are independent Spark jobs and run a few at a time.
+    """
+    rows_df = feature_vectors(spark, base_dir)
+
+    def one(k: int):
         seg = segmentation(spark, base_dir, k=k)
-        assigned = assign_clusters(feature_vectors(spark, base_dir), seg.centers)
-        rows.append((k, seg.cost, silhouette(assigned), min(seg.sizes)))
+        return (k, seg.cost, silhouette(assign_clusters(rows_df, seg.centers)), min(seg.sizes))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(one, ks))
     return spark.createDataFrame(rows, "k INT, cost DOUBLE, silhouette DOUBLE, smallest_cluster BIGINT")
 
 
