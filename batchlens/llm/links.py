@@ -67,7 +67,7 @@ def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[p
         first = begins[0] if begins else len(batch)
         if first:
             held.append(batch.iloc[:first])
-        for a, b in zip(begins, [*begins[1:], len(batch)], strict=True):
+        for a, b in zip(begins, [*begins, len(batch)][1:], strict=True):
             if held:
                 yield pd.concat(held) if len(held) > 1 else held[0]
             held = [batch.iloc[a:b]]

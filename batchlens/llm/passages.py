@@ -10,21 +10,32 @@ task, which decides with exact text which windows occurred earlier.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchlens.llm.links import whole_groups
 from batchlens.llm.words import encoded, range_hashes, slices
 
 #: A piece of text with where its windows start: in one document, at each of ``starts``.
-PIECES = "key bigint, doc_id bigint, starts array<bigint>, n_windows bigint, periodic boolean, content binary"
-#: A periodic piece may hold equal windows itself.
+#: A periodic piece may hold equal windows itself; one without content is known to be a repeat.
+PIECE = pa.schema(
+    {"key": pa.uint64(), "doc_id": pa.int64(), "starts": pa.list_(pa.int64()), "n_windows": pa.int32(), "periodic": pa.bool_(), "content": pa.binary()}
+)
+#: Pieces travel in compressed Arrow tables, one for each task and range of keys.
+PACKED = "part bigint, pieces binary"
 #: Pieces that a task compares at a time, rounded up to whole keys.
 PIECES_AT_ONCE = 60_000
+#: Largest bitmap of repeated keys (128 MB), and the text that one page of it stands for.
+MAX_FILTER_BITS, PAGE_BYTES = 30, 16_000_000
+#: Text whose pieces one range of keys gathers.
+PART_BYTES = 8_000_000
 
 
 def window_keys(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -65,15 +76,82 @@ def periodic(grams: np.ndarray, begin: np.ndarray, last: np.ndarray, width: int)
 Units = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray, np.ndarray, Callable[[int, int], bytes]]]
 
 
+class KeyFilter:
+    """Tells which keys may occur twice in the corpus, in a bitmap of bounded size.
+
+    A set bit can be due to another key, so a key without one is unique for
+    certain, and one with it is compared.  With more text than the largest
+    bitmap suits, more unique pieces are sent along; results stay the same.
+    """
+
+    def __init__(self, bits: int, pages: dict[int, bytes], page_bits: int) -> None:
+        self.shift = np.uint64(64 - bits)
+        bitmap = np.zeros((1 << page_bits, (1 << (bits - page_bits)) // 8), np.uint8)
+        for page, content in pages.items():
+            bitmap[page] = np.frombuffer(content, np.uint8)
+        self.bitmap = bitmap.ravel()
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        at = keys >> self.shift
+        return (self.bitmap[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
+
+
+def repeated_keys(documents: DataFrame, units: Units, window: int, gram: int, size: int) -> KeyFilter:
+    """A filter of the keys that windows of two places share.
+
+    Tasks send 32 bits of each key; a page of the bitmap comes from all keys
+    with the same leading bits, about ``PAGE_BYTES`` of text each; ``size``
+    is the number of bytes in all texts.
+    """
+    bits = min(MAX_FILTER_BITS, max(16, math.ceil(math.log2(size)) - 3))
+    page_bits = min(bits - 3, max(0, math.ceil(math.log2(size / PAGE_BYTES))))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = encoded(batch.column("text").to_pylist())
+            for a, b in slices(texts):
+                _, grams, offsets, _ = units(texts[a:b])
+                keys = window_keys(grams, window - gram + 1)
+                found, times = np.unique(keys[runs(keys, offsets, window)[0]], return_counts=True)
+                found = np.repeat(found, np.minimum(times, 2))
+                page = found >> np.uint64(64 - page_bits) if page_bits else np.zeros(len(found), np.uint64)
+                rest = (found << np.uint64(page_bits) >> np.uint64(32)).astype("<u4")
+                cuts = np.flatnonzero(np.diff(page)) + 1
+                parts = [x.tobytes() for x in np.split(rest, cuts)] if len(rest) else []
+                yield pa.RecordBatch.from_arrays([pa.array(page[np.append(0, cuts)][: len(parts)].astype(np.int64)), pa.array(parts, pa.binary())], names=["page", "keys"])
+
+    def pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in whole_groups(batches, ["page"]):
+            keys = np.sort(np.frombuffer(b"".join(group["keys"]), "<u4"))
+            bitmap = np.zeros(1 << (bits - page_bits), bool)
+            bitmap[keys[1:][keys[1:] == keys[:-1]] >> np.uint32(32 - bits + page_bits)] = True
+            yield pd.DataFrame({"page": group["page"].iloc[:1], "content": [np.packbits(bitmap).tobytes()]})
+
+    sent = documents.select("text").mapInArrow(rows, "page bigint, keys binary")
+    found = sent.repartition("page").sortWithinPartitions("page").mapInPandas(pages, "page bigint, content binary")
+    return KeyFilter(bits, {page: bytes(content) for page, content in found.collect()}, page_bits)
+
+
 def cut_pieces(documents: DataFrame, units: Units, window: int, gram: int, within_document: bool) -> DataFrame:
-    """All windows of the documents as ``PIECES``.
+    """All windows of the documents that may occur twice, as ``PACKED`` pieces.
 
     ``units`` gives for some texts one hash per unit, a hash per ``gram``
     units, each text's first unit, and the text of a range of units.  Of
     equal pieces that a task meets together only the earliest is sent on; the
     others are certain repeats and carry no content.  So a passage that a
     third of all documents hold gives each task one piece to compare.
+    Pieces whose key occurs nowhere else are not sent at all.
     """
+    size = max(1, documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1)
+    part_bits = np.uint64(max(1, math.ceil(math.log2(size / PART_BYTES))))
+
+    def packed(part: int, pieces: pa.RecordBatch) -> tuple[int, bytes]:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, PIECE, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_batch(pieces)
+        return part, sink.getvalue().to_pybytes()
+
+    maybe_repeated = documents.sparkSession.sparkContext.broadcast(repeated_keys(documents, units, window, gram, size))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,20 +177,31 @@ def cut_pieces(documents: DataFrame, units: Units, window: int, gram: int, withi
                     places.setdefault(x, [int(starts[x])]).append(y)
                 sent, gone = order[new], order[repeat]
                 own = periodic(grams, begin[sent], last[sent], window - gram + 1) if within_document else np.zeros(len(sent), bool)
-                n = last - begin + 1
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate([keys[begin[sent]].view(np.int64), docs[gone]])),
-                        pa.array(np.concatenate([docs[sent], docs[gone]])),
-                        pa.array([places.get(x) or [y] for x, y in zip(sent.tolist(), starts[sent].tolist(), strict=True)] + [[y] for y in starts[gone].tolist()], pa.list_(pa.int64())),
-                        pa.array(np.concatenate([n[sent], n[gone]])),
-                        pa.array(np.append(own, np.zeros(len(gone), bool))),
-                        pa.array([content(x, y) for x, y in zip(begin[sent].tolist(), (last[sent] + window).tolist(), strict=True)] + [None] * len(gone), pa.binary()),
-                    ],
-                    names=["key", "doc_id", "starts", "n_windows", "periodic", "content"],
-                )
-
-    return documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(rows, PIECES)
+                wanted = own | maybe_repeated.value(keys[begin[sent]])
+                sent, own = sent[wanted], own[wanted]
+                n, out = (last - begin + 1).astype(np.int32), []
+                part = keys[begin[sent]] >> (np.uint64(64) - part_bits)
+                by_part = np.argsort(part, kind="stable")
+                for at in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1):
+                    if len(at):
+                        ids = sent[at]
+                        columns = [
+                            pa.array(keys[begin[ids]]),
+                            pa.array(docs[ids]),
+                            pa.array([places.get(x) or [y] for x, y in zip(ids.tolist(), starts[ids].tolist(), strict=True)], PIECE.field("starts").type),
+                            pa.array(n[ids]),
+                            pa.array(own[at]),
+                            pa.array([content(x, y) for x, y in zip(begin[ids].tolist(), (last[ids] + window).tolist(), strict=True)], pa.binary()),
+                        ]
+                        out.append(packed(int(part[at[0]]), pa.RecordBatch.from_arrays(columns, schema=PIECE)))
+                if len(gone):
+                    none = np.zeros(len(gone), np.uint64)
+                    columns = [pa.array(none), pa.array(docs[gone]), pa.array([[y] for y in starts[gone].tolist()], PIECE.field("starts").type)]
+                    columns += [pa.array(n[gone]), pa.array(none > 0), pa.nulls(len(gone), pa.binary())]
+                    out.append(packed(int(docs[gone[0]]) % (1 << int(part_bits)), pa.RecordBatch.from_arrays(columns, schema=PIECE)))
+                yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in out], pa.int64()), pa.array([x for _, x in out], pa.binary())], names=["part", "pieces"])
+
+    return documents.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(rows, PACKED)
 
 
 #: Finds repeats among pieces that hold whole keys: contents, doc_ids and first starts in,
@@ -123,38 +212,38 @@ Finder = Callable[[list[bytes], np.ndarray, np.ndarray], tuple[np.ndarray, np.nd
 def repeated_spans(pieces: DataFrame, find: Finder, window: int) -> DataFrame:
     """The repeated units of every document: doc_id and ``spans``, an array of (start, end)."""
 
-    def spans(table: pd.DataFrame) -> pd.DataFrame:
+    def compared(table: pa.Table) -> Iterator[tuple]:
+        """Spans of pieces that hold whole keys and are sorted by them."""
         key = table["key"].to_numpy()
-        known = table["content"].isna().to_numpy()
         # A piece with a key of its own has nothing but itself to be compared with.
         new = np.append(True, key[1:] != key[:-1])
         alone = np.bincount(np.cumsum(new) - 1)[np.cumsum(new) - 1] == 1
-        alone &= ~table["periodic"].to_numpy(bool)
-        rest = table[~known & ~alone]
-        out = [(table["doc_id"].to_numpy()[known], [s[0] for s in table["starts"][known]], table["n_windows"].to_numpy()[known] + window - 1)]
+        rest = table.filter(pa.array(~alone | table["periodic"].to_numpy()))
         if len(rest):
-            docs, starts = rest["doc_id"].to_numpy(), rest["starts"].to_numpy()
-            piece, first, last = find(rest["content"].tolist(), docs, np.array([s[0] for s in starts]))
+            docs, starts = rest["doc_id"].to_numpy(), rest["starts"].to_pylist()
+            piece, first, last = find(rest["content"].to_pylist(), docs, np.array([s[0] for s in starts]))
             times = np.array([len(starts[p]) for p in piece], int)
-            begin = np.concatenate([starts[p] for p in piece]) if len(piece) else np.zeros(0, int)
-            out.append((np.repeat(docs[piece], times), begin + np.repeat(first, times), np.repeat(last - first + window, times)))
-        doc_id, start, length = (np.concatenate([np.asarray(o[k], np.int64) for o in out]) for k in range(3))
-        return pd.DataFrame({"doc_id": doc_id, "start": start, "stop": start + length})
+            begin = np.array([s for p in piece for s in starts[p]], np.int64)
+            yield np.repeat(docs[piece], times), begin + np.repeat(first, times), np.repeat(last - first + window, times)
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= PIECES_AT_ONCE:
-                table = pd.concat(held, ignore_index=True)
-                whole = int(np.searchsorted(table["key"].to_numpy(), table["key"].iloc[-1]))
-                if whole:
-                    yield spans(table.iloc[:whole].reset_index(drop=True))
-                held = [table.iloc[whole:]]
-        if held and sum(map(len, held)):
-            yield spans(pd.concat(held, ignore_index=True))
-
-    found = pieces.repartition("key").sortWithinPartitions("key").mapInPandas(rows, "doc_id bigint, start bigint, stop bigint")
+        for group in whole_groups(batches, ["part"]):
+            table = pa.concat_tables([pa.ipc.open_stream(x).read_all() for x in group["pieces"]]).combine_chunks()
+            known = table["content"].is_null()
+            repeats = table.filter(known)
+            found = [(repeats["doc_id"].to_numpy(), repeats["starts"].combine_chunks().flatten().to_numpy(), repeats["n_windows"].to_numpy() + window - 1)]
+            table = table.filter(pa.compute.invert(known)).combine_chunks()
+            order = np.argsort(table["key"].to_numpy(), kind="stable")
+            key = table["key"].to_numpy()[order]
+            at = 0
+            while at < len(order):
+                upto = int(np.searchsorted(key, key[min(at + PIECES_AT_ONCE, len(order)) - 1], "right"))
+                found += compared(table.take(order[at:upto]))
+                at = upto
+            for doc_id, start, length in found:
+                yield pd.DataFrame({"doc_id": doc_id, "start": start, "stop": start + length})
+
+    found = pieces.repartition("part").sortWithinPartitions("part").mapInPandas(rows, "doc_id bigint, start bigint, stop bigint")
     return found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
