@@ -18,6 +18,8 @@ from batchlens.session import scratch_path
 SHARD_BYTES = 16 * 1024 * 1024
 #: Bits looked at beyond those that evenly filled shards would need.
 SPARE_BITS = 3
+#: Bits added for buckets that are still too large, which takes texts much longer than others or repeated ids.
+NEXT_BITS = 10
 _BITS = 63
 
 
@@ -72,8 +74,10 @@ def assign_shards(documents: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFra
         if bits == _BITS or cells.where((F.col("bytes") > max_bytes) & (F.col("rows") > 1)).isEmpty():
             break
         # Buckets that are still too large go on with further bits.
-        rows = placed.where("depth IS NULL").select("doc_id", "n_bytes", "key")
-        depth, bits = bits + 1, bits + 1 + SPARE_BITS
+        path = scratch_path(spark, "shard-rest")
+        placed.where("depth IS NULL").select("doc_id", "n_bytes", "key").write.parquet(path)
+        rows = spark.read.schema(keyed.schema).parquet(path)
+        depth, bits = bits + 1, bits + NEXT_BITS
     out = assigned[0]
     for more in assigned[1:]:
         out = out.unionByName(more)
