@@ -63,7 +63,7 @@ def training_frame(rows: DataFrame, key: Sequence[str], partitions: int | None =
     """Model rows laid out by key, so bootstrap samples do not depend on the input layout.
 
     MLlib seeds each partition's bootstrap from its index; hashing rows to
-    a fixed number of partitions and sorting them by key makes the fit a
+    a fixed number of partitions and sorting them by all values makes the fit a
     function of the data, the seed and ``partitions``.
     """
     spark = rows.sparkSession
@@ -72,7 +72,7 @@ def training_frame(rows: DataFrame, key: Sequence[str], partitions: int | None =
         rows.withColumn("vec", array_to_vector(F.col("features")))
         .withColumn("label_d", F.col("label").cast("double"))
         .repartition(n, *key)
-        .sortWithinPartitions(*key)
+        .sortWithinPartitions(*key, "label_d", "features")
     )
 
 

@@ -51,14 +51,16 @@ def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast columns to the given types in one projection; values that do not fit become NULL.
 
     Text such as ``8.7`` reaches an integer type through DOUBLE (truncated
-    toward zero), as a plain cast would under non-ANSI rules.
+    toward zero), as a plain cast would under non-ANSI rules; whole numbers
+    are cast directly and keep every digit.
     """
     out = {}
     for c, t in types.items():
         x = F.col(c)
         if t.lower() in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
-            x = x.try_cast("double")
-        out[c] = x.try_cast(t)
+            out[c] = F.coalesce(x.try_cast(t), x.try_cast("double").try_cast(t))
+        else:
+            out[c] = x.try_cast(t)
     return df.withColumns(out)
 
 

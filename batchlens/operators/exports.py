@@ -4,7 +4,7 @@ A delivery is one ``file_name`` with one ``arrived_at``; only the earliest
 delivery of a file counts.  Every line loses one trailing carriage return;
 line 1 is the header.  A data line must be one RFC 4180 record (comma
 separated, double-quoted fields with doubled quotes inside) with exactly as
-many fields as the header; an unquoted empty field is NULL.  Fields convert
+many fields as the header; an empty field, quoted or not, is NULL.  Fields convert
 by position to the declared types; a line that is empty, malformed, of the
 wrong width or with a value that does not convert is rejected with a
 reason.  All of it is Spark SQL expressions, evaluated per line inside
@@ -22,8 +22,9 @@ from pyspark.sql import types as T
 from batchlens.schema import BATCH_COLUMNS, BATCH_TYPES, EXPORT_HEADER
 
 # One CSV field: a quoted field with doubled quotes inside, or unquoted text.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-RECORD_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*\z"
+# Possessive repetition never steps back, so a line of any length needs no deep recursion.
+_FIELD = r'"(?:[^"]|"")*+"|[^,"]*+'
+RECORD_PATTERN = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 # Applied to the record with a comma in front, so every field follows a comma
 # and no match is empty.
 FIELD_PATTERN = rf",({_FIELD})"
@@ -57,9 +58,9 @@ def split_record(text: Column) -> tuple[Column, Column]:
 
 
 def field_value(raw: Column) -> Column:
-    """Field value: quoted text without quotes and with ``""`` as ``"``; unquoted empty is NULL."""
+    """Field value: quoted text without quotes and with ``""`` as ``"``; an empty field is NULL."""
     inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"')
-    return F.when(raw.startswith('"'), inner).when(raw == "", F.lit(None)).otherwise(raw)
+    return F.when(raw.isin("", '""'), F.lit(None)).when(raw.startswith('"'), inner).otherwise(raw)
 
 
 def _type_code(dtype: T.DataType) -> str:

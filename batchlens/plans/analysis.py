@@ -26,7 +26,7 @@ from batchlens.plans.batch import (
 )
 from batchlens.schema import BATCH_SCHEMA, BREWING_PARAMETERS, CATEGORY_COLUMNS, FEATURE_COLUMNS
 from batchlens.session import scratch_path
-from batchlens.sources.tables import spread, table_path
+from batchlens.sources.tables import table_path
 
 
 def model_report(spark: SparkSession, rmse: float, mae: float, centers: list[list[float]]) -> DataFrame:
@@ -103,5 +103,5 @@ def run_analysis(spark: SparkSession, raw: DataFrame, output_dir: str, seed: int
 def brewery_analysis_run(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole job over a data folder's batch records; returns the written report's lines."""
     path = table_path(base_dir, "brew_batches")
-    raw = spread(spark.read.schema(BATCH_SCHEMA).parquet(path))
+    raw = spark.read.schema(BATCH_SCHEMA).parquet(path)
     return run_analysis(spark, raw, output_dir or scratch_path(spark, "analysis"))

@@ -301,8 +301,13 @@ def out_of_control_months(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def control_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per metric, months charted, violations and whether it stayed in control."""
-    return control.control_status(batch_control_chart(spark, base_dir))
+    """Per metric, months charted, violations and whether it stayed in control.
+
+    A metric without a charted month has a row too: no month, no violation.
+    """
+    metrics = spark.createDataFrame([(name,) for name in CHART_METRICS], "metric string")
+    found = metrics.join(control.control_status(batch_control_chart(spark, base_dir)), "metric", "left")
+    return found.fillna(0, ["n_months", "n_violations"]).fillna(True, ["in_control"])
 
 
 def _grouped_chart(spark: SparkSession, base_dir: str, key: str, metric: str) -> DataFrame:

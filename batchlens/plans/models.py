@@ -22,7 +22,7 @@ from batchlens.operators import clean
 from batchlens.plans.batch import feature_vectors, split_model_rows
 from batchlens.plans.reporting import observe
 from batchlens.schema import FEATURE_COLUMNS
-from batchlens.sources.tables import read_pending
+from batchlens.sources.tables import read_pending, table_path, table_version
 
 _lock = threading.Lock()
 _key_locks: dict[tuple, threading.Lock] = {}
@@ -37,7 +37,9 @@ def _lock_for(key: tuple) -> threading.Lock:
 
 
 def _key(spark: SparkSession, base_dir: str, *extra) -> tuple:
-    return (spark.sparkContext.applicationId, base_dir.rstrip("/"), *extra)
+    """A model is fitted again once its table has changed."""
+    path = table_path(base_dir, "brew_batches")
+    return (spark.sparkContext.applicationId, path, table_version(spark, path), *extra)
 
 
 def tuned_forest(spark: SparkSession, base_dir: str, seed: int = 42) -> TunedForest:

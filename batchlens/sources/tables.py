@@ -11,53 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlens.schema import BATCH_COLUMNS, BATCH_SCHEMA
-from batchlens.session import reliable_checkpoint
 
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-_spread_tables: dict[tuple, DataFrame] = {}
-
-
-def _version(spark: SparkSession, path: str) -> tuple:
+def table_version(spark: SparkSession, path: str) -> tuple[int, int]:
     """(bytes, modification time) of a file or folder, to tell table versions apart."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return (fs.getContentSummary(jpath).getLength(), fs.getFileStatus(jpath).getModificationTime())
-
-
-def spread(df: DataFrame, min_partitions: int | None = None, path: str | None = None) -> DataFrame:
-    """Spread a table that arrives in fewer splits than the cluster has cores.
-
-    A Parquet file with a single row group is read by one task.  Spreading it
-    with a shuffle is not enough on its own: Catalyst pushes later filters
-    (a parsed brew date, a parsed export line) back below that shuffle into
-    the single reading task.  So the spread table is materialised in the
-    shared checkpoint folder once per session and table version, and every
-    job reads it from there in parallel.  Large inputs already have many
-    splits and pass through unchanged, keeping their column pruning and
-    filter push-down.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    key = None
-    if path is not None:
-        key = (spark.sparkContext.applicationId, path, want, *_version(spark, path))
-        if key in _spread_tables:
-            return _spread_tables[key]
-    out = reliable_checkpoint(df.repartition(want))
-    if key is not None:
-        _spread_tables[key] = out
-    return out
+    return fs.getContentSummary(jpath).getLength(), fs.getFileStatus(jpath).getModificationTime()
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    path = table_path(base_dir, name)
-    return spread(spark.read.parquet(path), path=path)
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def read_batches(spark: SparkSession, base_dir: str) -> DataFrame:
