@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlens.llm.links import whole_groups
-from batchlens.llm.words import encoded, range_hashes, slices
+from batchlens.llm.words import encoded, mix, range_hashes, slices
 
 #: A piece of text with where its windows start: in one document, at each of ``starts``.
 #: A periodic piece may hold equal windows itself; one without content is known to be a repeat.
@@ -39,12 +39,12 @@ PART_BYTES = 8_000_000
 
 
 def window_keys(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The least of ``width`` consecutive hashes from every position."""
+    """The least of ``width`` consecutive hashes from every position, spread evenly again."""
     least, have = hashes, 1
     while have < width:
         step = min(have, width - have)
         least, have = np.minimum(least[:-step], least[step:]), have + step
-    return least
+    return mix(least)
 
 
 def runs(keys: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
