@@ -1,32 +1,42 @@
-"""The whole brewery batch job, from the batch records to the written model report.
+"""The whole brewery job, from batch records or CSV exports to the written model report.
 
-Reads the records with the declared schema, cleans and enriches them once
-(persisted and shared by every analysis), writes each analysis as a table
-under the output folder, tunes the quality forest, fits k-means and writes
-the report as one ordered text file.  Nothing but model-sized results
-reaches the driver.
+Every analysis is the job of that name over the same data folder, written as
+a table under the output folder; the tuned forest and the segments are
+fitted once and shared.  Nothing but model-sized results reaches the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import format_fixed, format_vector
-from batchlens.ml.clustering import fit_kmeans
-from batchlens.ml.features import assemble_features, split_sides
-from batchlens.ml.forest import predict, tune_forest
-from batchlens.ml.metrics import regression_errors
-from batchlens.operators import clean, control, correlation, profile, timeseries
-from batchlens.plans.batch import (
-    CHART_METRICS,
-    GROUP_MEAN_COLUMNS,
-    brew_order,
-    with_brew_dates,
-)
-from batchlens.schema import BATCH_SCHEMA, BREWING_PARAMETERS, CATEGORY_COLUMNS, FEATURE_COLUMNS
+from batchlens.operators import exports
+from batchlens.plans import batch, models
+from batchlens.schema import BATCH_COLUMNS
 from batchlens.session import scratch_path
-from batchlens.sources.tables import table_path
+from batchlens.sources.tables import read_landing_lines, table_path
+
+#: The tables that a run writes, each named for what it holds.
+RESULTS = {
+    "row_counts": batch.stage_row_counts,
+    "duplicate_count": batch.duplicate_batch_count,
+    "distinct_counts": batch.style_distinct_count,
+    "style_frequency": batch.style_frequency,
+    "summary_stats": batch.brewing_summary_stats,
+    "style_means": batch.style_group_means,
+    "top_styles": batch.top5_styles_by_quality,
+    "sales_trend": batch.sales_trend_by_brew_date,
+    "rolling_sales": batch.rolling_sales_stats,
+    "correlations": batch.ingredient_efficiency_correlations,
+    "control_chart": batch.batch_control_chart,
+    "out_of_control_months": batch.out_of_control_months,
+    "control_status": batch.control_status,
+    "split_counts": lambda spark, data_dir: batch.train_test_split(spark, data_dir).groupBy("side").count(),
+    "model_errors": models.quality_model_errors,
+    "feature_importance": models.forest_feature_importance,
+    "silhouette": models.cluster_silhouette,
+}
 
 
 def model_report(spark: SparkSession, rmse: float, mae: float, centers: list[list[float]]) -> DataFrame:
@@ -60,48 +70,73 @@ def write_report(report: DataFrame, path: str) -> None:
     report.repartition(1).sortWithinPartitions("line_no").select("line").write.mode("errorifexists").text(path)
 
 
-def run_analysis(spark: SparkSession, raw: DataFrame, output_dir: str, seed: int = 42) -> DataFrame:
-    """Run every analysis over ``raw`` and write results and report under ``output_dir``."""
+def run_analysis(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write every table of ``RESULTS`` and the report under ``output_dir``; returns the report's lines.
+
+    ``data_dir`` holds the batch records.  ``row_counts`` tells how many rows
+    each step left out, invalid features included.
+    """
     out = output_dir.rstrip("/")
-    complete = clean.drop_incomplete(raw)
-    enriched = clean.enrich_batches(complete).persist()
-    try:
-        dated = with_brew_dates(enriched)
-        tables = {
-            "duplicate_count": clean.duplicate_count(complete),
-            "distinct_counts": profile.distinct_counts(enriched, CATEGORY_COLUMNS),
-            "style_frequency": profile.frequency(enriched, "beer_style"),
-            "summary_stats": profile.summary_stats(raw, BREWING_PARAMETERS),
-            "style_means": profile.group_means(raw, ["beer_style"], GROUP_MEAN_COLUMNS),
-            "sales_trend": timeseries.sum_by(raw, ["brew_date"], {"total_sales": "total_sales"}),
-            "rolling_sales": timeseries.rolling_rows(
-                dated.select("batch_id", "brew_date", "brew_ts", "total_sales"), "total_sales", brew_order()
-            ).drop("brew_ts"),
-            "correlations": correlation.correlations(
-                enriched,
-                [("ingredient2", "ingredient3"), ("ingredient2", "brewhouse_efficiency"), ("ingredient3", "brewhouse_efficiency")],
-            ),
-            "control_chart": control.control_chart(control.monthly_means(dated, "brew_month", CHART_METRICS)),
-        }
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{out}/{name}")
-
-        rows = split_sides(assemble_features(enriched), (0.8, 0.2), seed=seed).persist()
-        try:
-            tuned = tune_forest(rows.filter(F.col("side") == "train"), seed=seed, feature_names=FEATURE_COLUMNS)
-            errs = regression_errors(predict(tuned.model, rows.filter(F.col("side") == "test"))).first()
-            segments = fit_kmeans(rows.drop("side"), k=3, seed=seed)
-        finally:
-            rows.unpersist()
-    finally:
-        enriched.unpersist()
-    report = model_report(spark, float(errs["rmse"]), float(errs["mae"]), segments.centers)
+    for name, job in RESULTS.items():
+        job(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/{name}")
+    errors = spark.read.parquet(f"{out}/model_errors").where("model = 'forest'").first()
+    report = model_report(spark, errors["rmse"], errors["mae"], models.segmentation(spark, data_dir).centers)
     write_report(report, f"{out}/report")
     return report
 
 
 def brewery_analysis_run(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole job over a data folder's batch records; returns the written report's lines."""
-    path = table_path(base_dir, "brew_batches")
-    raw = spark.read.schema(BATCH_SCHEMA).parquet(path)
-    return run_analysis(spark, raw, output_dir or scratch_path(spark, "analysis"))
+    return run_analysis(spark, base_dir, output_dir or scratch_path(spark, "analysis"))
+
+
+def store_exports(spark: SparkSession, lines: DataFrame, data_dir: str) -> None:
+    """Parse delivered CSV lines into a new data folder: its batch records, and a quarantine of bad lines."""
+    parsed = exports.export_rows(lines).persist()
+    try:
+        exports.valid_rows(parsed).select(*BATCH_COLUMNS).write.parquet(table_path(data_dir, "brew_batches"))
+        exports.rejected_lines(parsed).write.parquet(table_path(data_dir, "quarantine"))
+    finally:
+        parsed.unpersist()
+
+
+def csv_analysis_run(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole job over the delivered CSV exports, with its headline results as one table.
+
+    ``(section, position, item, value, estimate)``: results of models and
+    random splits are estimates, all others values.
+    """
+    data_dir = scratch_path(spark, "exports")
+    store_exports(spark, read_landing_lines(spark, base_dir), data_dir)
+    out = (output_dir or scratch_path(spark, "analysis")).rstrip("/")
+    run_analysis(spark, data_dir, out)
+
+    def section(table: str, name: str, position, item, value=None, estimate=None) -> DataFrame:
+        number = lambda x: F.lit(None).cast("double") if x is None else F.expr(x).cast("double")
+        return spark.read.parquet(f"{out}/{table}").select(
+            F.lit(name).alias("section"), position.cast("int").alias("position"), F.expr(item).alias("item"), number(value).alias("value"), number(estimate).alias("estimate")
+        )
+
+    charted = F.when(F.col("metric") == "quality", 1).otherwise(2)
+    side = F.when(F.col("side") == "train", 1).otherwise(2)
+    errors = spark.read.parquet(f"{out}/model_errors").where("model = 'forest'")
+    errors = errors.select(F.inline(F.array(*[F.struct(F.lit("error").alias("section"), F.lit(i).alias("position"), F.lit(e).alias("item"), F.lit(None).cast("double").alias("value"), F.col(e).alias("estimate")) for i, e in ((1, "rmse"), (2, "mae"))])))
+    parts = [
+        section("top_styles", "top_style", F.col("rank"), "beer_style", "mean_quality_score"),
+        section("control_status", "control", charted, "metric", "n_violations"),
+        section(
+            "out_of_control_months",
+            "out_of_control",
+            F.row_number().over(Window.orderBy(charted, "month")),
+            "concat(metric, ' ', date_format(month, 'yyyy-MM'))",
+            "value",
+        ),
+        section("split_counts", "split", side, "side", estimate="count"),
+        errors,
+        section("feature_importance", "importance", F.col("position"), "feature", estimate="importance"),
+        section("silhouette", "silhouette", F.lit(1), "'silhouette'", estimate="silhouette"),
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result

@@ -30,27 +30,15 @@ def ingest_delivery_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Lines are parsed once; one grouping by delivery counts everything.
     """
-    lines = exports.first_deliveries(read_landing_lines(spark, base_dir))
-    data = lines.filter(~F.col("redelivery") & (F.col("line_no") != 1))
-    parsed = exports.parse_lines(data).select(
-        "file_name", "arrived_at", "line_no", F.col("reject_reason").isNull().alias("_valid")
-    )
-    per_line = lines.select(
-        "file_name",
-        "arrived_at",
-        "line_no",
-        "redelivery",
-        F.when(F.col("line_no") == 1, exports.header_ok(F.col("line"))).alias("_header_ok"),
-        F.col("line").endswith("\r").alias("_crlf"),
-    )
-    joined = per_line.join(parsed, on=["file_name", "arrived_at", "line_no"], how="left")
-    return joined.groupBy("file_name", "arrived_at").agg(
+    lines = exports.parse_lines(exports.first_deliveries(read_landing_lines(spark, base_dir)))
+    data = ~F.col("redelivery") & (F.col("line_no") != 1)
+    return lines.groupBy("file_name", "arrived_at").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("_valid")).alias("n_valid"),
-        F.count_if(~F.col("_valid")).alias("n_rejected"),
+        F.count_if(data & F.col("reject_reason").isNull()).alias("n_valid"),
+        F.count_if(data & F.col("reject_reason").isNotNull()).alias("n_rejected"),
         F.bool_or("redelivery").alias("redelivery"),
-        F.coalesce(F.bool_or("_header_ok"), F.lit(False)).alias("header_ok"),
-        F.bool_and("_crlf").alias("crlf"),
+        F.coalesce(F.bool_or(F.when(F.col("line_no") == 1, exports.header_ok(F.col("line")))), F.lit(False)).alias("header_ok"),
+        F.bool_and(F.col("line").endswith("\r")).alias("crlf"),
     )
 
 

@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from batchlens.plans import batch, exports, insights, reference_sql, reference_sql_names
+from batchlens.plans import batch, diagnostics, exports, insights, reference_sql, reference_sql_names
 
-MODULES = (batch, exports, insights)
+MODULES = (batch, diagnostics, exports, insights)
 from tests.support import duck_rows, same_rows
 
 JOBS = reference_sql_names()
