@@ -160,3 +160,9 @@ def upsert(target: DataFrame, versions: DataFrame, key: str = "batch_id", column
     keys = versions.filter(F.col(key).isNotNull()).select(key)
     kept = target.join(keys, on=key, how="left_anti").select(*cols)
     return kept.unionByName(versions.select(*cols))
+
+
+def merge_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """The batch table after merging export rows: the newest version of each key, and every row without one."""
+    merged = upsert(target, latest_versions(rows).select(*BATCH_COLUMNS))
+    return merged.unionByName(rows.filter(F.col("batch_id").isNull()).select(*BATCH_COLUMNS))

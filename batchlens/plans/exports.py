@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from batchlens.functions.dates import brew_timestamp
 from batchlens.operators import exports
 from batchlens.schema import BATCH_COLUMNS, BATCH_TYPES, EXPORT_HEADER, type_name
+from batchlens.session import scratch_path
+from batchlens.sources.export_store import ExportStore
 from batchlens.sources.tables import read_batches, read_landing_lines
 
 
@@ -15,11 +17,21 @@ def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.export_rows(read_landing_lines(spark, base_dir))
 
 
-def ingest_batch_exports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed batch rows of every valid data line of each file's first delivery."""
+def valid_export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed batch rows of every valid data line of each file's first delivery, without storing them."""
     return exports.valid_rows(_parsed(spark, base_dir))
 
 
+def ingest_batch_exports(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Ingest the delivered files that the store does not know yet; returns all its batch rows.
+
+    Bad lines go to the store's quarantine.  Without ``store_dir`` a new store is made.
+    """
+    store = ExportStore(spark, store_dir or scratch_path(spark, "exports"))
+    store.ingest(read_landing_lines(spark, base_dir))
+    return store.rows()
+
+
 def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Data lines of first deliveries that cannot become batch rows, with the first problem found."""
     return exports.rejected_lines(_parsed(spark, base_dir))
@@ -94,16 +106,18 @@ def infer_export_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def source_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per batch number, the newest exported version (latest arrival, file name, line)."""
-    return exports.latest_versions(ingest_batch_exports(spark, base_dir))
+    return exports.latest_versions(valid_export_rows(spark, base_dir))
+
 
+def upsert_batch_revisions(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge newly delivered files into the stored batch table: revisions replace, new batches are inserted.
 
-def upsert_batch_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The batch table after merging the exports: revisions replace, new batches are inserted."""
-    valid = ingest_batch_exports(spark, base_dir)
-    versions = exports.latest_versions(valid).select(*BATCH_COLUMNS)
-    unkeyed = valid.filter(F.col("batch_id").isNull()).select(*BATCH_COLUMNS)
-    merged = exports.upsert(read_batches(spark, base_dir).select(*BATCH_COLUMNS), versions)
-    return merged.unionByName(unkeyed)
+    The store starts from the folder's batch records, which stay as they
+    are.  Merging the same deliveries again changes nothing.
+    """
+    store = ExportStore(spark, store_dir or scratch_path(spark, "batches"), base=read_batches(spark, base_dir))
+    store.ingest(read_landing_lines(spark, base_dir))
+    return store.batches()
 
 
 def revision_changes(spark: SparkSession, base_dir: str) -> DataFrame:

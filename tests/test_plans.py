@@ -20,7 +20,7 @@ def _plan(df):
         batch.rolling_sales_7day,
         batch.batch_id_conflicts,
         batch.feature_vectors,
-        exports.ingest_batch_exports,
+        exports.valid_export_rows,
         exports.upsert_batch_revisions,
     ],
 )
@@ -29,10 +29,6 @@ def test_no_python_in_relational_jobs(spark, small_dir, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-# Small test tables are spread and materialised first; on a Parquet read with
-# enough splits the operators keep push-down and pruning, checked here.
-
-
 def _parquet(spark, folder):
     return spark.read.parquet(f"{folder}/brew_batches.parquet")
 
