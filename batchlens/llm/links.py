@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.session import reliable_checkpoint
+from batchlens.session import scratch_path
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -18,26 +18,29 @@ def components(edges: DataFrame) -> DataFrame:
     Edges are moved to smaller and smaller neighbours until every node hangs
     on its root.  The two steps alternate: nodes above a node join its
     smallest neighbour, then nodes below it do.  The number of edges never
-    grows and no component is gathered anywhere.
+    grows and no component is gathered anywhere.  Each round's edges are a
+    written table, so its size is known when the next round's joins are planned.
     """
+    spark = edges.sparkSession
 
-    def signed(e: DataFrame) -> tuple:
-        return tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+    def written(e: DataFrame) -> tuple[DataFrame, tuple]:
+        path = scratch_path(spark, "links")
+        e.distinct().write.parquet(path)
+        e = spark.read.schema(e.schema).parquet(path)
+        return e, tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
     high, low = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    edges = reliable_checkpoint(edges.where("a <> b").select(high, low).distinct())
-    state = signed(edges)
+    edges, state = written(edges.where("a <> b").select(high, low))
     while True:
-        both = edges.union(edges.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        edges = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
-        moved = edges.join(smallest, "a")
-        edges = moved.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(moved.select("a", "m")).distinct()
-        edges = reliable_checkpoint(edges)
-        if (now := signed(edges)) == state:
+        neighbours = edges.union(edges.select("b", "a"))
+        smallest = neighbours.groupBy(F.col("a").alias("b")).agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        moved = edges.join(smallest, "b").select("a", F.col("m").alias("b"))
+        moved = moved.join(moved.groupBy("a").agg(F.min("b").alias("m")), "a")
+        pairs = F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))
+        before = state
+        edges, state = written(moved.select(F.inline(pairs)).where("a <> b"))
+        if state == before:
             break
-        state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
 
 
