@@ -47,3 +47,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint folder for an intermediate table."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/batchlens-{name}-{uuid.uuid4().hex}"
+
+
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Cuts the lineage, and the table's true size is known when a join with it
+    is planned: Spark broadcasts it if it is below the session's threshold,
+    and otherwise joins by a shuffle.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -43,3 +43,9 @@ def test_profiles_read_only_their_columns(spark, small_dir):
     plan = _plan(timeseries.sum_by(dated, ["brew_month"], {"total_sales": "total_sales"}))
     schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "brew_date" in schema and "total_sales" in schema and "beer_style" not in schema
+
+
+@pytest.mark.parametrize("job", [batch.rolling_sales_7day, batch.rolling_sales_stats, batch.style_rolling_sales])
+def test_window_joins_do_not_shuffle_the_rows(spark, small_dir, job):
+    plan = _plan(job(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
