@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchlens.session import scratch_path
+from batchlens.session import written_table
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -21,12 +21,9 @@ def components(edges: DataFrame) -> DataFrame:
     grows and no component is gathered anywhere.  Each round's edges are a
     written table, so its size is known when the next round's joins are planned.
     """
-    spark = edges.sparkSession
 
     def written(e: DataFrame) -> tuple[DataFrame, tuple]:
-        path = scratch_path(spark, "links")
-        e.distinct().write.parquet(path)
-        e = spark.read.schema(e.schema).parquet(path)
+        e = written_table(e.distinct(), "links")
         return e, tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
     high, low = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
