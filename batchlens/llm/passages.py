@@ -5,6 +5,10 @@ document.  Its key is the least hash of the short sequences within it, so
 equal windows have equal keys, and neighbouring windows mostly share theirs:
 they travel as one piece of text.  Pieces with the same key meet in one
 task, which decides with exact text which windows occurred earlier.
+
+Around a passage that very many documents hold, each of them has a piece of
+its own under the same key.  The windows of such a key travel one by one,
+each under its own hash, so no task gathers all those documents.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ PIECE = pa.schema(
 PACKED = "part bigint, pieces binary"
 #: Pieces that a task compares at a time, rounded up to whole keys.
 PIECES_AT_ONCE = 60_000
+#: Pieces that one key may gather; windows of a more common key travel one by one.
+MOST_PIECES = 20_000
 #: Largest bitmap of repeated keys (128 MB), and the text that one page of it stands for.
 MAX_FILTER_BITS, PAGE_BYTES = 30, 16_000_000
 #: Text whose pieces one range of keys gathers.
@@ -82,9 +88,11 @@ class KeyFilter:
     A set bit can be due to another key, so a key without one is unique for
     certain, and one with it is compared.  With more text than the largest
     bitmap suits, more unique pieces are sent along; results stay the same.
+    ``common`` holds the leading bits of keys with over ``MOST_PIECES`` pieces.
     """
 
-    def __init__(self, bits: int, pages: dict[int, bytes], page_bits: int) -> None:
+    def __init__(self, bits: int, pages: dict[int, bytes], page_bits: int, common: np.ndarray) -> None:
+        self.common, self.common_shift = np.sort(common), np.uint64(32 - page_bits)
         self.shift = np.uint64(64 - bits)
         bitmap = np.zeros((1 << page_bits, (1 << (bits - page_bits)) // 8), np.uint8)
         for page, content in pages.items():
@@ -95,14 +103,26 @@ class KeyFilter:
         at = keys >> self.shift
         return (self.bitmap[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
 
+    def too_common(self, keys: np.ndarray) -> np.ndarray:
+        return np.isin(keys >> self.common_shift, self.common) if len(self.common) else np.zeros(len(keys), bool)
+
+
+def common_keys(keys: np.ndarray, more: np.ndarray, most: int) -> np.ndarray:
+    """The values that occur over ``most`` times in sorted ``keys``, with further (value, times) in ``more``."""
+    values = np.unique(np.concatenate([more[:, 0], keys[most:][keys[most:] == keys[: len(keys[most:])]]]))
+    times = np.searchsorted(keys, values, "right") - np.searchsorted(keys, values, "left")
+    return values[times + np.bincount(np.searchsorted(values, more[:, 0]), more[:, 1], len(values)) > most]
+
 
 def repeated_keys(documents: DataFrame, units: Units, window: int, gram: int, size: int) -> KeyFilter:
     """A filter of the keys that windows of two places share.
 
     Tasks send 32 bits of each key; a page of the bitmap comes from all keys
     with the same leading bits, about ``PAGE_BYTES`` of text each; ``size``
-    is the number of bytes in all texts.
+    is the number of bytes in all texts.  A key that a task meets more than
+    twice is sent twice, and once more with the number of further times.
     """
+    most = MOST_PIECES
     bits = min(MAX_FILTER_BITS, max(16, math.ceil(math.log2(size)) - 3))
     page_bits = min(bits - 3, max(0, math.ceil(math.log2(size / PAGE_BYTES))))
 
@@ -113,23 +133,38 @@ def repeated_keys(documents: DataFrame, units: Units, window: int, gram: int, si
                 _, grams, offsets, _ = units(texts[a:b])
                 keys = window_keys(grams, window - gram + 1)
                 found, times = np.unique(keys[runs(keys, offsets, window)[0]], return_counts=True)
-                found = np.repeat(found, np.minimum(times, 2))
+                if not len(found):
+                    continue
                 page = found >> np.uint64(64 - page_bits) if page_bits else np.zeros(len(found), np.uint64)
                 rest = (found << np.uint64(page_bits) >> np.uint64(32)).astype("<u4")
                 cuts = np.flatnonzero(np.diff(page)) + 1
-                parts = [x.tobytes() for x in np.split(rest, cuts)] if len(rest) else []
-                yield pa.RecordBatch.from_arrays([pa.array(page[np.append(0, cuts)][: len(parts)].astype(np.int64)), pa.array(parts, pa.binary())], names=["page", "keys"])
+                parts, more = [], []
+                for x, n in zip(np.split(rest, cuts), np.split(times, cuts), strict=True):
+                    parts.append(np.repeat(x, np.minimum(n, 2)).tobytes())
+                    more.append(np.column_stack([x[n > 2], n[n > 2] - 2]).astype("<u4").tobytes())
+                columns = [pa.array(page[np.append(0, cuts)].astype(np.int64)), pa.array(parts, pa.binary()), pa.array(more, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["page", "keys", "more"])
 
     def pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, ["page"]):
             keys = np.sort(np.frombuffer(b"".join(group["keys"]), "<u4"))
             bitmap = np.zeros(1 << (bits - page_bits), bool)
             bitmap[keys[1:][keys[1:] == keys[:-1]] >> np.uint32(32 - bits + page_bits)] = True
-            yield pd.DataFrame({"page": group["page"].iloc[:1], "content": [np.packbits(bitmap).tobytes()]})
+            common = common_keys(keys, np.frombuffer(b"".join(group["more"]), "<u4").reshape(-1, 2), most)
+            yield pd.DataFrame({"page": group["page"].iloc[:1], "content": [np.packbits(bitmap).tobytes()], "common": [common.tobytes()]})
+
+    sent = documents.select("text").mapInArrow(rows, "page bigint, keys binary, more binary")
+    found = sent.repartition("page").sortWithinPartitions("page").mapInPandas(pages, "page bigint, content binary, common binary").collect()
+    common = [np.frombuffer(r.common, "<u4").astype(np.uint64) + np.uint64(r.page << 32) for r in found]
+    return KeyFilter(bits, {r.page: bytes(r.content) for r in found}, page_bits, np.concatenate([np.zeros(0, np.uint64), *common]))
+
 
-    sent = documents.select("text").mapInArrow(rows, "page bigint, keys binary")
-    found = sent.repartition("page").sortWithinPartitions("page").mapInPandas(pages, "page bigint, content binary")
-    return KeyFilter(bits, {page: bytes(content) for page, content in found.collect()}, page_bits)
+def single_windows(begin: np.ndarray, last: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs with every ``chosen`` one split into its windows: first start, last start, number of the run."""
+    times = np.where(chosen, last - begin + 1, 1)
+    run = np.repeat(np.arange(len(begin)), times)
+    begin = begin[run] + np.arange(len(run)) - np.repeat(np.cumsum(times) - times, times)
+    return begin, np.where(chosen[run], begin, last[run]), run
 
 
 def cut_pieces(documents: DataFrame, units: Units, window: int, gram: int, within_document: bool) -> DataFrame:
@@ -140,7 +175,9 @@ def cut_pieces(documents: DataFrame, units: Units, window: int, gram: int, withi
     equal pieces that a task meets together only the earliest is sent on; the
     others are certain repeats and carry no content.  So a passage that a
     third of all documents hold gives each task one piece to compare.
-    Pieces whose key occurs nowhere else are not sent at all.
+    Pieces whose key occurs nowhere else are not sent at all.  Pieces of a
+    key with over ``MOST_PIECES`` are sent as single windows, each of which a
+    task sends once however many of its documents hold it.
     """
     size = max(1, documents.agg(F.sum(F.octet_length("text"))).first()[0] or 1)
     part_bits = np.uint64(max(1, math.ceil(math.log2(size / PART_BYTES))))
@@ -154,6 +191,8 @@ def cut_pieces(documents: DataFrame, units: Units, window: int, gram: int, withi
     maybe_repeated = documents.sparkSession.sparkContext.broadcast(repeated_keys(documents, units, window, gram, size))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Earliest place yet of the single windows that the task has met repeatedly.
+        earliest: dict[int, tuple[int, int]] = {}
         for batch in batches:
             doc_ids = np.array(batch.column("doc_id").to_pylist(), np.int64)
             texts = encoded(batch.column("text").to_pylist())
@@ -163,7 +202,12 @@ def cut_pieces(documents: DataFrame, units: Units, window: int, gram: int, withi
                 begin, last, text = runs(keys, offsets, window)
                 if not len(begin):
                     continue
+                single = maybe_repeated.value.too_common(keys[begin])
+                if single.any():
+                    begin, last, run = single_windows(begin, last, single)
+                    text, single = text[run], single[run]
                 same = range_hashes(hashes, begin, last + window)
+                piece_keys = np.where(single, same, keys[begin])
                 docs, starts = doc_ids[a:b][text], begin - offsets[text]
                 order = np.lexsort((starts, docs, same))
                 new = np.ones(len(order), bool)
@@ -171,22 +215,35 @@ def cut_pieces(documents: DataFrame, units: Units, window: int, gram: int, withi
                 leader = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
                 # Equal pieces of the leader's own document go along with it, unless they count as repeats.
                 follows = (docs[order] == docs[leader]) & ~new & (not within_document)
-                repeat = ~new & ~follows
+                heads, before = order[new], np.zeros(len(order), bool)
+                again = np.bincount(np.cumsum(new) - 1)[single[heads]] > 1
+                heads = heads[single[heads]]
+                for x, h, doc, start, often in zip(*(v.tolist() for v in (heads, same[heads], docs[heads], starts[heads], again)), strict=True):
+                    known = earliest.get(h)
+                    if known and (known < (doc, start) if within_document else known[0] < doc):
+                        before[x] = True
+                    elif known or often:
+                        earliest[h] = doc, start
+                repeat = ~new & ~follows | before[leader]
                 places: dict[int, list[int]] = {}
                 for x, y in zip(leader[follows].tolist(), starts[order[follows]].tolist(), strict=True):
                     places.setdefault(x, [int(starts[x])]).append(y)
-                sent, gone = order[new], order[repeat]
-                own = periodic(grams, begin[sent], last[sent], window - gram + 1) if within_document else np.zeros(len(sent), bool)
+                sent, gone = order[new & ~before[leader]], np.sort(order[repeat])
+                # Known repeats in a row are told as one.
+                joined = np.flatnonzero(np.append(True, (begin[gone[1:]] != last[gone[:-1]] + 1) | (text[gone[1:]] != text[gone[:-1]]))[: len(gone)])
+                gone_last = last[gone[np.append(joined[1:], len(gone)) - 1]] if len(gone) else gone
+                gone = gone[joined]
+                own = periodic(grams, begin[sent], last[sent], window - gram + 1) & ~single[sent] if within_document else np.zeros(len(sent), bool)
                 wanted = own | maybe_repeated.value(keys[begin[sent]])
                 sent, own = sent[wanted], own[wanted]
                 n, out = (last - begin + 1).astype(np.int32), []
-                part = keys[begin[sent]] >> (np.uint64(64) - part_bits)
+                part = piece_keys[sent] >> (np.uint64(64) - part_bits)
                 by_part = np.argsort(part, kind="stable")
                 for at in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1):
                     if len(at):
                         ids = sent[at]
                         columns = [
-                            pa.array(keys[begin[ids]]),
+                            pa.array(piece_keys[ids]),
                             pa.array(docs[ids]),
                             pa.array([places.get(x) or [y] for x, y in zip(ids.tolist(), starts[ids].tolist(), strict=True)], PIECE.field("starts").type),
                             pa.array(n[ids]),
@@ -197,7 +254,7 @@ def cut_pieces(documents: DataFrame, units: Units, window: int, gram: int, withi
                 if len(gone):
                     none = np.zeros(len(gone), np.uint64)
                     columns = [pa.array(none), pa.array(docs[gone]), pa.array([[y] for y in starts[gone].tolist()], PIECE.field("starts").type)]
-                    columns += [pa.array(n[gone]), pa.array(none > 0), pa.nulls(len(gone), pa.binary())]
+                    columns += [pa.array((gone_last - begin[gone] + 1).astype(np.int32)), pa.array(none > 0), pa.nulls(len(gone), pa.binary())]
                     out.append(packed(int(docs[gone[0]]) % (1 << int(part_bits)), pa.RecordBatch.from_arrays(columns, schema=PIECE)))
                 yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in out], pa.int64()), pa.array([x for _, x in out], pa.binary())], names=["part", "pieces"])
 
