@@ -40,7 +40,7 @@ BLOCK_TAGS = frozenset(
 )
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
-HIDDEN_TAGS = frozenset("script style noscript template iframe object svg math textarea select button".split())
+HIDDEN_TAGS = frozenset("script style noscript template iframe object svg annotation annotation-xml textarea select button".split())
 #: Elements that an element of the same kind, or of its group, ends.
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -121,10 +121,13 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
             continue
         if tag in EMPTY_TAGS or m[3].endswith("/") and tag not in BLOCK_TAGS:
             continue
-        if stack and stack[-1][0] in CLOSED_BY_NEXT.get(tag, ()) or tag == "p" and any(t == "p" for t, _ in stack[-3:]):
+        # A paragraph inside an object or button leaves the one around it open.
+        nearest = next((t for t, _ in stack[:-4:-1] if t in ("p", "object", "button")), None)
+        if stack and stack[-1][0] in CLOSED_BY_NEXT.get(tag, ()) or tag == nearest == "p":
             while stack:
                 open_tag, path = stack.pop()
                 in_link -= open_tag == "a"
+                hidden -= open_tag in HIDDEN_TAGS
                 if open_tag in CLOSED_BY_NEXT[tag]:
                     break
         stack.append((tag, path))
