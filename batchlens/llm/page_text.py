@@ -7,7 +7,9 @@ article, so a block is judged by what stands before and after it too.
 
 Pages come without labels.  The model learns from pages whose markup says
 what a block is (an ``article``, a ``nav``, a class ``cookie-banner``), mixed
-with inserted blocks of kinds that a corpus may hold only rarely.
+with inserted blocks of kinds that a corpus may hold only rarely.  Copies of
+those pages without the article's own element teach it to find articles that
+no markup names.
 """
 
 from __future__ import annotations
@@ -56,6 +58,10 @@ OTHER_NAMES = frozenset(
     "footer form header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share "
     "sidebar signup social sponsor sponsored subscribe title toolbar widget".split()
 )
+#: What stands for the article's element in copies of the pages.
+UNNAMED = ((), ("div",), ("section",), ("div", "content"), ("div", "post", "body"))
+#: Pages whose markup may name the article.
+_MARKED_PAGE = r"""(?i)<(article|main)\b|\b(class|id|role)\s*=\s*["']?[^"'>]*(article|main)"""
 #: Elements for the inserted blocks; most corpora show only some of these.
 INSERTED = (
     ("nav", ""), ("header", ""), ("footer", ""), ("aside", ""), ("form", ""), ("div", "ad"), ("div", "ads banner"), ("div", "advert"),
@@ -148,6 +154,12 @@ def marked_label(path: tuple[str, ...]) -> float:
     return float(not OTHER_NAMES.intersection(path) and (not ARTICLE_NAMES.isdisjoint(path)))
 
 
+def likely_label(path: tuple[str, ...], text: str, linked: float) -> float:
+    """1 for a heading or a block of prose that no markup puts elsewhere, else 0."""
+    prose = len(text.split()) >= 8 and linked < 0.5
+    return float(not OTHER_NAMES.intersection(path) and (prose or not {"h1", "h2", "h3"}.isdisjoint(path)))
+
+
 def _path_vector(path: tuple[str, ...], known: dict) -> np.ndarray:
     if path not in known:
         if len(known) > 50_000:
@@ -244,10 +256,15 @@ def _padded(vectors: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_labeller(pages: list[str]) -> BlockLabeller:
-    """Fit the labeller to the marked blocks of ``pages`` and to inserted ones."""
+    """Fit the labeller to the marked blocks of ``pages`` and to inserted ones.
+
+    Where no page marks its article, prose outside of other marked parts counts as one.
+    """
     rng, known = np.random.default_rng(11), {}
     model = BlockLabeller()
-    read = [b for page in pages if (b := read_blocks(page or "")) and any(marked_label(path) for path, _, _ in b)]
+    every = [b for page in pages if (b := read_blocks(page or ""))]
+    marked = [b for b in every if any(marked_label(path) for path, _, _ in b)]
+    read, around_article = (marked, ARTICLE_NAMES) if marked else (every, {"div", "section"})
     texts = [text for blocks in read for _, text, _ in blocks]
     examples = []
     for blocks in read:
@@ -260,11 +277,15 @@ def train_labeller(pages: list[str]) -> BlockLabeller:
                 inner = [(), ("p",), ("div",), ("ul", "li")][rng.integers(4)]
                 new = [((*around, tag, *names.split(), *inner), texts[rng.integers(len(texts))], float(rng.random() < 0.3)) for _ in range(rng.integers(1, 4))]
                 mixed = [*mixed[:at], *new, *mixed[at:]]
-            vectors, labels = block_vectors(mixed, known), np.array([marked_label(path) for path, _, _ in mixed])
-            # A cut-out teaches short pages, which lack most of the usual surroundings.
-            a = int(rng.integers(len(mixed)))
-            b = a + int(rng.integers(1, 9))
-            examples += [(vectors, labels), (vectors[a:b], labels[a:b])]
+            labels = np.array([marked_label(block[0]) if marked else likely_label(*block) for block in mixed])
+            instead = UNNAMED[rng.integers(len(UNNAMED))]
+            unnamed = [(tuple(n for name in path for n in (instead if name in around_article else (name,))), *rest) for path, *rest in mixed]
+            for version in (mixed, unnamed):
+                vectors = block_vectors(version, known)
+                # A cut-out teaches short pages, which lack most of the usual surroundings.
+                a = int(rng.integers(len(mixed)))
+                b = a + int(rng.integers(1, 9))
+                examples += [(vectors, labels), (vectors[a:b], labels[a:b])]
     moments = {k: [np.zeros_like(w), np.zeros_like(w)] for k, w in model.weights.items()}
     step = 0
     for _ in range(EPOCHS):
@@ -300,8 +321,10 @@ def main_texts(pages: list[str], model: BlockLabeller, known: dict) -> list[str]
 
 
 def fit_on_sample(pages: DataFrame) -> BlockLabeller:
-    """A labeller fitted to ``TRAINING_PAGES`` pages, chosen by a hash of page_id."""
-    chosen = pages.where("page_id IS NOT NULL").select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES)
+    """A labeller fitted to ``TRAINING_PAGES`` pages, those that mark their article first, chosen by a hash of page_id."""
+    marked = F.coalesce(F.max(F.col("html").rlike(_MARKED_PAGE)), F.lit(False))
+    chosen = pages.where("page_id IS NOT NULL").groupBy("page_id").agg(marked.alias("marked"))
+    chosen = chosen.orderBy(F.desc("marked"), F.xxhash64("page_id"), "page_id").limit(TRAINING_PAGES).select("page_id")
     sample = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id").groupBy("page_id").agg(F.min("html").alias("html"))
     return train_labeller([page for _, page in sorted((row.page_id, row.html) for row in sample.collect() if row.html)])
 
