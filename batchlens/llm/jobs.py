@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.llm import decontaminate, line_rules, lz_dedup, near_dedup, packing, page_text, quality, secret_scan, sharding, suffix_dedup
+from batchlens.llm import (
+    best_fit,
+    decontaminate,
+    line_rules,
+    lz_dedup,
+    near_dedup,
+    packing,
+    page_text,
+    quality,
+    secret_scan,
+    sharding,
+    suffix_dedup,
+    vector_codes,
+)
 from batchlens.sources.tables import table_path
 
 
@@ -83,3 +96,15 @@ def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 50-byte strings that documents with smaller ids hold."""
     left = suffix_dedup.remove_repeated_strings(_read(spark, data_dir, "documents"))
     return left.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+
+
+def code_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, with their errors and the codebooks' digest."""
+    codes, codebooks = vector_codes.compress_vectors(_read(spark, data_dir, "embeddings"))
+    digest = F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256")
+    return codes.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)
+
+
+def pack_whole_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in as few sequences of 2048 tokens as best fit finds, cut only where longer."""
+    return best_fit.pack_best_fit(_read(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"]).drop("ids")

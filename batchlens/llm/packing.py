@@ -43,7 +43,7 @@ PIECES = (
 )
 
 
-class _WordIds(dict):
+class WordIds(dict):
     """Little-endian 32-bit ids of words with the space before them.
 
     The tokenizer never joins what a space parts from the text before, so a
@@ -93,7 +93,7 @@ def tokenize(documents: DataFrame, tokenizer_dir: str) -> DataFrame:
         from pyspark import TaskContext
 
         names = [c.split()[0] for c in PIECES.split(", ")]
-        known, part, row = _WordIds(path), TaskContext.get().partitionId(), 0
+        known, part, row = WordIds(path), TaskContext.get().partitionId(), 0
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             out = []
