@@ -7,8 +7,10 @@ they travel as one piece of text.  Pieces with the same key meet in one
 task, which decides with exact text which windows occurred earlier.
 
 Around a passage that very many documents hold, each of them has a piece of
-its own under the same key.  The windows of such a key travel one by one,
-each under its own hash, so no task gathers all those documents.
+its own under the same key.  The windows of such a key are looked at one by
+one: those that stand nowhere else are left out, and the others travel under
+their own hash, once per task.  So no task gathers all those documents, and
+what is sent does not grow with their surroundings.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ MOST_PIECES = 20_000
 MAX_FILTER_BITS, PAGE_BYTES = 30, 16_000_000
 #: Text whose pieces one range of keys gathers.
 PART_BYTES = 8_000_000
+#: Text that a task cuts into pieces at a time.
+CUT_BYTES = 1_000_000
 
 
 def window_keys(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -114,10 +118,11 @@ def common_keys(keys: np.ndarray, more: np.ndarray, most: int) -> np.ndarray:
     return values[times + np.bincount(np.searchsorted(values, more[:, 0]), more[:, 1], len(values)) > most]
 
 
-def repeated_keys(documents: DataFrame, units: Units, window: int, gram: int, size: int) -> KeyFilter:
+def repeated_keys(documents: DataFrame, units: Units, window: int, gram: int, size: int, common: KeyFilter | None = None) -> KeyFilter:
     """A filter of the keys that windows of two places share.
 
-    Tasks send 32 bits of each key; a page of the bitmap comes from all keys
+    With the filter ``common``, its too common keys are looked into: then
+    each of their windows counts by its own hash.  Tasks send 32 bits of each key; a page of the bitmap comes from all keys
     with the same leading bits, about ``PAGE_BYTES`` of text each; ``size``
     is the number of bytes in all texts.  A key that a task meets more than
     twice is sent twice, and once more with the number of further times.
@@ -129,10 +134,14 @@ def repeated_keys(documents: DataFrame, units: Units, window: int, gram: int, si
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = encoded(batch.column("text").to_pylist())
-            for a, b in slices(texts):
-                _, grams, offsets, _ = units(texts[a:b])
+            for a, b in slices(texts, CUT_BYTES):
+                hashes, grams, offsets, _ = units(texts[a:b])
                 keys = window_keys(grams, window - gram + 1)
-                found, times = np.unique(keys[runs(keys, offsets, window)[0]], return_counts=True)
+                begin, last, _ = runs(keys, offsets, window)
+                if common:
+                    inside = common.too_common(keys[begin])
+                    begin, _, _ = single_windows(begin[inside], last[inside], inside[inside])
+                found, times = np.unique(range_hashes(hashes, begin, begin + window) if common else keys[begin], return_counts=True)
                 if not len(found):
                     continue
                 page = found >> np.uint64(64 - page_bits) if page_bits else np.zeros(len(found), np.uint64)
@@ -188,7 +197,10 @@ def cut_pieces(documents: DataFrame, units: Units, window: int, gram: int, withi
             stream.write_batch(pieces)
         return part, sink.getvalue().to_pybytes()
 
-    maybe_repeated = documents.sparkSession.sparkContext.broadcast(repeated_keys(documents, units, window, gram, size))
+    keys_again = repeated_keys(documents, units, window, gram, size)
+    maybe_repeated = documents.sparkSession.sparkContext.broadcast(keys_again)
+    windows_again = repeated_keys(documents, units, window, gram, size, keys_again) if len(keys_again.common) else None
+    window_repeated = documents.sparkSession.sparkContext.broadcast(windows_again)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Earliest place yet of the single windows that the task has met repeatedly.
@@ -196,7 +208,7 @@ def cut_pieces(documents: DataFrame, units: Units, window: int, gram: int, withi
         for batch in batches:
             doc_ids = np.array(batch.column("doc_id").to_pylist(), np.int64)
             texts = encoded(batch.column("text").to_pylist())
-            for a, b in slices(texts):
+            for a, b in slices(texts, CUT_BYTES):
                 hashes, grams, offsets, content = units(texts[a:b])
                 keys = window_keys(grams, window - gram + 1)
                 begin, last, text = runs(keys, offsets, window)
@@ -207,6 +219,9 @@ def cut_pieces(documents: DataFrame, units: Units, window: int, gram: int, withi
                     begin, last, run = single_windows(begin, last, single)
                     text, single = text[run], single[run]
                 same = range_hashes(hashes, begin, last + window)
+                if single.any():
+                    again = ~single | window_repeated.value(same)
+                    begin, last, text, single, same = (x[again] for x in (begin, last, text, single, same))
                 piece_keys = np.where(single, same, keys[begin])
                 docs, starts = doc_ids[a:b][text], begin - offsets[text]
                 order = np.lexsort((starts, docs, same))

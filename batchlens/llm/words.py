@@ -54,11 +54,11 @@ def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
-def slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Consecutive index ranges of texts with about ``SLICE_BYTES`` bytes each."""
+def slices(texts: list[bytes], most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Consecutive index ranges of texts with about ``most`` bytes each."""
     begin, held = 0, 0
     for i, text in enumerate(texts):
-        if held and held + len(text) > SLICE_BYTES:
+        if held and held + len(text) > most:
             yield begin, i
             begin, held = i, 0
         held += len(text)
