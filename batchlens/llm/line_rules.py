@@ -24,13 +24,21 @@ MAX_REPEATED = 50
 MIN_KEPT_TEXT = 0.5
 
 #: Notices that pages repeat whatever they are about.
-BOILERPLATE = re.compile(
-    r"all rights reserved|licen[sc]ed under|terms of (?:use|service)|privacy policy|cookie"
-    r"|enable javascript|sign in|log in|subscribe to|share this|read more|powered by",
+NOTICE = re.compile(
+    r"\ball rights reserved\b|\blicen[sc]ed under (?:cc\b|.{0,60}\blicen[sc]e\b)|\b(?:we|(?:web)?site) uses? cookies (?:to|for|and similar)\b"
+    r"|\b(?:accept|reject|manage) (?:all )?cookies\b|\bby (?:continuing to|using) (?:use |browse )?(?:this|our) (?:web)?site\b"
+    r"|\bplease enable (?:javascript|cookies)\b|\b(?:subscribe to|sign up for) our (?:\w+ )?newsletter\b",
     re.IGNORECASE,
 )
-BOILERPLATE_WORDS = 30
-SEPARATORS = frozenset({"|", "»", "›", "•", "·", ">", "/", "-", "–"})
+NOTICE_WORDS = 30
+#: Lines that hold link texts only.
+_LINK = (
+    r"(?:(?:sign|log) (?:in|up|out)|register|read more|share this|contact us|privacy policy|terms (?:of|and|&) (?:use|service|conditions)"
+    r"|cookie (?:policy|settings|preferences)|powered by \w+)"
+)
+LINKS = re.compile(rf"\W*{_LINK}(?:(?:\W|\band\b|\bor\b)+{_LINK})*\W*", re.IGNORECASE)
+#: Signs between the entries of a menu; at the start of a line they mark a list or a quotation.
+SEPARATORS = frozenset({"|", "»", "›", "•", "·", ">", "/"})
 
 SCHEMA = (
     "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
@@ -44,10 +52,10 @@ def fault(line: str) -> str | None:
     words = line.split()
     if not words:
         return None
-    if len(words) <= BOILERPLATE_WORDS and BOILERPLATE.search(line):
+    if len(words) <= NOTICE_WORDS and (NOTICE.search(line) or LINKS.fullmatch(line)):
         return "boilerplate"
     # Menus and breadcrumbs: single entries between separators.
-    separators = sum(w in SEPARATORS for w in words)
+    separators = sum(w in SEPARATORS for w in words[1:])
     if separators >= 2 and 4 * separators >= len(words) or separators and len(words) <= 4:
         return "navigation"
     # Prose ends few words with symbols or strings of exclamation marks.
