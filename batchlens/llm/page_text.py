@@ -46,7 +46,7 @@ HIDDEN_TAGS = frozenset("script style noscript template iframe object svg annota
 #: Elements that an element of the same kind, or of its group, ends.
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*'|["'])*)>""", re.DOTALL)
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""", re.DOTALL)
 _RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE) for tag in ("script", "style", "textarea", "noscript", "template", "iframe", "title")}
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
@@ -74,7 +74,8 @@ INSERTED = (
 def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
     """(tag path, text, share of the text in links) of every block with text, in page order.
 
-    The path holds block elements and the words of their class, id and role.
+    The path holds the names of the block elements around the text, and the
+    words of their class, id and role, each once.
     Unclosed elements end where their parent does; a page may stop anywhere.
     """
     stack: list[tuple[str, tuple[str, ...]]] = []
@@ -140,8 +141,9 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         in_link += tag == "a"
         hidden += tag in HIDDEN_TAGS
         if tag in BLOCK_TAGS:
-            names = [w.lower() for n in _NAMES.finditer(m[3]) for w in _WORD.findall(n[2] or n[3] or n[4] or "")]
-            path = (*path, tag, *names)
+            names = [tag, *(w.lower() for n in _NAMES.finditer(m[3]) for w in _WORD.findall(n[2] or n[3] or n[4] or ""))]
+            # Each name is told once, so elements of one kind share their path however deep they lie.
+            path = (*path, *new) if (new := [n for n in dict.fromkeys(names) if n not in path]) else path
     # What looks like the start of a tag at the end of a page is one that was cut.
     tail = page[at:]
     add(tail[: m.start()] if (m := re.search(r"<[a-zA-Z/!][^>]*\Z", tail)) else tail)
