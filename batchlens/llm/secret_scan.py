@@ -26,7 +26,7 @@ RULES = (
     ("hex", 1, re.compile(r"[0-9a-f]{24,}"), 24),
     ("key_block", 1, re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"), 20),
     ("host_token", 1, re.compile(r"\b(?:gh[pousr]_|xox[abprs]-|glpat-)[A-Za-z0-9_-]+"), 20),
-    ("web_token", 1, re.compile(r"\beyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 30),
+    ("web_token", 2, re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 30),
     ("login_url", 1, re.compile(r"\b(?:https?|ftp|postgres|mysql|mongodb|redis)://[^\s/:@]{1,100}:[^\s/@]{1,100}@"), 12),
 )
 BASE_KINDS = ("assign", "access", "hex")
