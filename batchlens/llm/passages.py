@@ -48,13 +48,13 @@ PART_BYTES = 8_000_000
 CUT_BYTES = 1_000_000
 
 
-def window_keys(hashes: np.ndarray, width: int) -> np.ndarray:
-    """The least of ``width`` consecutive hashes from every position, spread evenly again."""
+def least_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The least of ``width`` consecutive hashes from every position."""
     least, have = hashes, 1
     while have < width:
         step = min(have, width - have)
         least, have = np.minimum(least[:-step], least[step:]), have + step
-    return mix(least)
+    return least
 
 
 def runs(keys: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,16 +62,15 @@ def runs(keys: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray
 
     ``offsets`` tells where each text's units begin; no window reaches across.
     """
-    sizes = np.diff(offsets)
-    text = np.repeat(np.arange(len(sizes)), np.maximum(0, sizes - window + 1))
-    first = np.cumsum(np.maximum(0, sizes - window + 1)) - np.maximum(0, sizes - window + 1)
-    starts = offsets[text] + np.arange(len(text)) - first[text]
-    if not len(starts):
-        return starts, starts, text
-    new = np.ones(len(starts), bool)
-    new[1:] = (keys[starts[1:]] != keys[starts[:-1]]) | (text[1:] != text[:-1])
-    begin = np.flatnonzero(new)
-    return starts[begin], starts[np.append(begin[1:], len(starts)) - 1], text[begin]
+    long = np.flatnonzero(np.diff(offsets) >= window)
+    new = np.zeros(len(keys) + 1, bool)
+    new[1:-1] = keys[1:] != keys[:-1]
+    new[offsets[long]] = new[offsets[long + 1] - window + 1] = True
+    edges = np.flatnonzero(new)
+    begin, last = edges[:-1], edges[1:] - 1
+    text = np.searchsorted(offsets, begin, "right") - 1
+    inside = begin <= offsets[text + 1] - window
+    return begin[inside], last[inside], text[inside]
 
 
 def periodic(grams: np.ndarray, begin: np.ndarray, last: np.ndarray, width: int) -> np.ndarray:
@@ -136,12 +135,13 @@ def repeated_keys(documents: DataFrame, units: Units, window: int, gram: int, si
             texts = encoded(batch.column("text").to_pylist())
             for a, b in slices(texts, CUT_BYTES):
                 hashes, grams, offsets, _ = units(texts[a:b])
-                keys = window_keys(grams, window - gram + 1)
-                begin, last, _ = runs(keys, offsets, window)
+                least = least_hashes(grams, window - gram + 1)
+                begin, last, _ = runs(least, offsets, window)
+                keys = mix(least[begin])
                 if common:
-                    inside = common.too_common(keys[begin])
+                    inside = common.too_common(keys)
                     begin, _, _ = single_windows(begin[inside], last[inside], inside[inside])
-                found, times = np.unique(range_hashes(hashes, begin, begin + window) if common else keys[begin], return_counts=True)
+                found, times = np.unique(range_hashes(hashes, begin, begin + window) if common else keys, return_counts=True)
                 if not len(found):
                     continue
                 page = found >> np.uint64(64 - page_bits) if page_bits else np.zeros(len(found), np.uint64)
@@ -210,19 +210,21 @@ def cut_pieces(documents: DataFrame, units: Units, window: int, gram: int, withi
             texts = encoded(batch.column("text").to_pylist())
             for a, b in slices(texts, CUT_BYTES):
                 hashes, grams, offsets, content = units(texts[a:b])
-                keys = window_keys(grams, window - gram + 1)
-                begin, last, text = runs(keys, offsets, window)
+                least = least_hashes(grams, window - gram + 1)
+                begin, last, text = runs(least, offsets, window)
                 if not len(begin):
                     continue
-                single = maybe_repeated.value.too_common(keys[begin])
+                # Spread evenly again, so that ranges of keys hold equally much.
+                keys = mix(least[begin])
+                single = maybe_repeated.value.too_common(keys)
                 if single.any():
                     begin, last, run = single_windows(begin, last, single)
-                    text, single = text[run], single[run]
+                    text, single, keys = text[run], single[run], keys[run]
                 same = range_hashes(hashes, begin, last + window)
                 if single.any():
                     again = ~single | window_repeated.value(same)
-                    begin, last, text, single, same = (x[again] for x in (begin, last, text, single, same))
-                piece_keys = np.where(single, same, keys[begin])
+                    begin, last, text, single, same, keys = (x[again] for x in (begin, last, text, single, same, keys))
+                piece_keys = np.where(single, same, keys)
                 docs, starts = doc_ids[a:b][text], begin - offsets[text]
                 order = np.lexsort((starts, docs, same))
                 new = np.ones(len(order), bool)
@@ -249,7 +251,7 @@ def cut_pieces(documents: DataFrame, units: Units, window: int, gram: int, withi
                 gone_last = last[gone[np.append(joined[1:], len(gone)) - 1]] if len(gone) else gone
                 gone = gone[joined]
                 own = periodic(grams, begin[sent], last[sent], window - gram + 1) & ~single[sent] if within_document else np.zeros(len(sent), bool)
-                wanted = own | maybe_repeated.value(keys[begin[sent]])
+                wanted = own | maybe_repeated.value(keys[sent])
                 sent, own = sent[wanted], own[wanted]
                 n, out = (last - begin + 1).astype(np.int32), []
                 part = piece_keys[sent] >> (np.uint64(64) - part_bits)

@@ -15,29 +15,41 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from batchlens.llm.passages import cut_pieces, repeated_spans, take_out
-from batchlens.llm.words import _BYTE_CODES, byte_hashes, join_texts
+from batchlens.llm.words import _BYTE_CODES, join_texts, window_hashes
 
 #: Bytes that must be equal in a row.
 WINDOW = 50
 #: Bytes of the sequences that windows are brought together by.
 GRAM = 20
+#: Where the eight-byte words begin that cover a window.
+COLUMNS = (*range(0, WINDOW - 8, 8), WINDOW - 8)
 
 
 def _bytes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, Callable[[int, int], bytes]]:
     data, offsets = join_texts(texts)
-    raw = data.tobytes()
-    return _BYTE_CODES[data], byte_hashes(data, GRAM), offsets, lambda a, b: raw[a:b]
+    raw, codes = data.tobytes(), _BYTE_CODES[data]
+    return codes, window_hashes(codes, GRAM), offsets, lambda a, b: raw[a:b]
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, induced: np.ndarray) -> np.ndarray:
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from every position as one number that sorts like them; zeros follow the end."""
+    padded = np.append(data, np.zeros(16, np.uint8))
+    words = np.empty(len(data) + 8, np.uint64)
+    for k in range(8):
+        part = words[k::8]
+        part[:] = padded[k : k + 8 * len(part)].view(">u8")
+    return words
+
+
+def sort_suffixes(data: np.ndarray, words: np.ndarray, starts: np.ndarray, induced: np.ndarray) -> np.ndarray:
     """Order of the suffixes at ``starts`` by their first ``WINDOW`` bytes or more.
 
+    ``words`` are the ``eight_bytes`` of ``data``.
     An ``induced`` suffix is larger than its successor, which is the next start.
     """
     here = data[starts]
     direct = np.flatnonzero(~induced)
-    words = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(8, np.uint8)), 8)
-    columns = [words[np.minimum(starts[direct] + k, len(data))].view(">u8")[:, 0] for k in (*range(0, WINDOW - 8, 8), WINDOW - 8)]
+    columns = [words[np.minimum(starts[direct] + k, len(data))] for k in COLUMNS]
     direct = direct[np.lexsort(columns[::-1])]
     bounds = np.searchsorted(here[direct], np.arange(257))
     buckets: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -75,19 +87,18 @@ def find_repeats(contents: list[bytes], docs: np.ndarray, _: np.ndarray) -> tupl
     follows = np.append(piece[1:] == piece[:-1], False)
     # Where a piece falls byte by byte to its end, nothing can be induced.
     induced = np.zeros(len(starts), bool) if falling else follows & (data[starts] > data[np.minimum(starts + 1, len(data) - 1)])
-    order = sort_suffixes(data, starts, induced)
+    words = eight_bytes(data)
+    order = sort_suffixes(data, words, starts, induced)
     order = order[real[order]]
     # Common prefixes of neighbours, eight bytes at a time.
-    words = np.lib.stride_tricks.sliding_window_view(data, 8)
-    equal = np.ones(len(order) - 1, bool)
-    for k in (*range(0, WINDOW - 8, 8), WINDOW - 8):
-        column = words[starts[order] + k].view("<u8")[:, 0]
+    equal, sorted_starts = np.ones(len(order) - 1, bool), starts[order]
+    for k in COLUMNS:
+        column = words[sorted_starts + k]
         equal &= column[1:] == column[:-1]
-    group = np.cumsum(np.append(True, ~equal)) - 1
-    smallest = np.full(group[-1] + 1, np.iinfo(np.int64).max)
-    np.minimum.at(smallest, group, docs[piece[order]])
+    new, sorted_docs = np.append(True, ~equal), docs[piece[order]]
+    smallest = np.minimum.reduceat(sorted_docs, np.flatnonzero(new))
     repeated = np.zeros(len(starts), bool)
-    repeated[order] = smallest[group] < docs[piece[order]]
+    repeated[order] = smallest[np.cumsum(new) - 1] < sorted_docs
     begin = np.flatnonzero(repeated & ~np.append(False, repeated[:-1] & follows[:-1]))
     end = np.flatnonzero(repeated & ~(np.append(repeated[1:], False) & follows))
     return piece[begin], begin - first[piece[begin]], end - first[piece[end]]

@@ -21,9 +21,12 @@ _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit result (splitmix finaliser)."""
-    x = (x ^ (x >> np.uint64(30))) * _M1
-    x = (x ^ (x >> np.uint64(27))) * _M2
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= _M1
+    x ^= x >> np.uint64(27)
+    x *= _M2
+    x ^= x >> np.uint64(31)
+    return x
 
 
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
@@ -102,13 +105,11 @@ def word_hashes(texts: list[bytes], table: np.ndarray | None = None) -> tuple[np
     return range_hashes(_BYTE_CODES[data], starts, ends), firsts
 
 
-def byte_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """Hash of the ``width`` bytes from every position that has as many after it."""
-    starts = np.arange(max(0, len(data) - width + 1))
-    return range_hashes(_BYTE_CODES[data], starts, starts + width)
-
-
-def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Hash of ``width`` consecutive word hashes from every position."""
-    starts = np.arange(max(0, len(hashes) - width + 1))
-    return range_hashes(hashes, starts, starts + width)
+def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
+    """``range_hashes`` of ``width`` consecutive codes from every position that has as many after it."""
+    if len(codes) < width:
+        return np.zeros(0, np.uint64)
+    powers, inverse = _powers(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * powers[:-1], out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * inverse[: len(codes) - width + 1] + np.uint64(width))
