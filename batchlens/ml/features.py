@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,14 @@ def bad_features(cols: Sequence[str] = FEATURE_COLUMNS) -> Column:
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
+def model_columns(
+    keep: Sequence[str] = ("batch_id", "brew_date"), label: str | None = "quality_score", cols: Sequence[str] = FEATURE_COLUMNS
+) -> list[Column]:
+    """The ``keep`` columns, ``label`` (INT) and ``features`` (ARRAY<DOUBLE>)."""
+    labels = [F.col(label).cast("int").alias("label")] if label else []
+    return [*(F.col(c) for c in keep), *labels, feature_array(cols).alias("features")]
+
+
 def assemble_features(
     df: DataFrame,
     keep: Sequence[str] = ("batch_id", "brew_date"),
@@ -45,11 +53,7 @@ def assemble_features(
     Rows with a NULL or NaN feature are left out; :func:`invalid_features`
     lists them.  Copies of a row all stay.
     """
-    out = [F.col(c) for c in keep]
-    if label:
-        out.append(F.col(label).cast("int").alias("label"))
-    out.append(feature_array(cols).alias("features"))
-    return df.filter(feature_valid(cols)).select(*out)
+    return df.filter(feature_valid(cols)).select(*model_columns(keep, label, cols))
 
 
 def invalid_features(
@@ -64,11 +68,6 @@ def to_vector(df: DataFrame, array_col: str = "features", out: str = "vec") -> D
     return df.withColumn(out, array_to_vector(F.col(array_col)))
 
 
-def vector_assembler(cols: Sequence[str] = FEATURE_COLUMNS, out: str = "features") -> VectorAssembler:
-    """The MLlib assembler for the feature columns (fails on NULL/NaN by default)."""
-    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error")
-
-
 def scale_by_stddev(df: DataFrame, array_col: str = "features", out: str = "scaled") -> DataFrame:
     """Divide each position by its sample standard deviation (0.0 where it is 0); no centring.
 

@@ -9,6 +9,7 @@ to fewer trees then smaller depth) is refitted on the whole training side.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -22,6 +23,13 @@ from pyspark.sql import functions as F
 
 from batchlens.ml.features import fold_of
 from batchlens.ml.metrics import regression_errors
+from batchlens.session import written_table
+
+
+#: Training rows that a task holds, where that takes no more than so many tasks.
+ROWS_PER_TASK, MOST_TASKS = 16_384, 10_000
+#: Copies of one row that stay in one task.
+COPIES_TOGETHER = 1024
 
 
 @dataclass
@@ -59,21 +67,25 @@ def forest(num_trees: int, max_depth: int, seed: int = 42) -> RandomForestRegres
     )
 
 
-def training_frame(rows: DataFrame, key: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Model rows laid out by key, so bootstrap samples do not depend on the input layout.
+def training_frame(rows: DataFrame) -> DataFrame:
+    """Model rows laid out by their values alone, with ``vec`` and ``label_d`` for MLlib.
 
-    MLlib seeds each partition's bootstrap from its index; hashing rows to
-    a fixed number of partitions and sorting them by all values makes the fit a
-    function of the data, the seed and ``partitions``.
+    MLlib seeds each partition's bootstrap from its index.  Here the number
+    of partitions follows from the number of rows, and a row's partition and
+    place from its values, so a fit depends on nothing but the data and the
+    seed.  Copies of a row are counted first and travel as one row for every
+    ``COPIES_TOGETHER`` of them, so even a record that makes up a third of
+    the table is spread over many tasks.
     """
-    spark = rows.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        rows.withColumn("vec", array_to_vector(F.col("features")))
-        .withColumn("label_d", F.col("label").cast("double"))
-        .repartition(n, *key)
-        .sortWithinPartitions(*key, "label_d", "features")
-    )
+    columns = rows.columns
+    counted = written_table(rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")), "training-rows")
+    total = counted.agg(F.sum("_n")).first()[0] or 0
+    partitions = min(MOST_TASKS, max(1, math.ceil(total / ROWS_PER_TASK)))
+    blocks = counted.withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / COPIES_TOGETHER))))
+    placed = blocks.repartition(partitions, *columns, "_block").sortWithinPartitions(*columns, "_block")
+    copies = F.least(F.lit(COPIES_TOGETHER), F.col("_n") - F.col("_block") * COPIES_TOGETHER)
+    placed = placed.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
+    return placed.select(*columns, array_to_vector(F.col("features")).alias("vec"), F.col("label").cast("double").alias("label_d"))
 
 
 def best_of(grid: Sequence[GridResult]) -> GridResult:
@@ -91,7 +103,7 @@ def tune_forest(
     feature_names: Sequence[str] = (),
 ) -> TunedForest:
     """Grid search over ``trees x depths`` with ``folds`` keyed folds, then refit the best."""
-    data = training_frame(train.withColumn("_fold", fold_of(seed, list(key), folds)), list(key)).persist()
+    data = training_frame(train.withColumn("_fold", fold_of(seed, list(key), folds))).persist()
     try:
         settings = [(t, d) for t in trees for d in depths]
         jobs = [(t, d, f) for t, d in settings for f in range(folds)]

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 
 from batchlens.functions.dates import brew_day, brew_timestamp, month_start
 from batchlens.ml.features import (
-    assemble_features,
     feature_valid,
     invalid_features,
+    model_columns,
     scale_by_stddev,
     split_sides,
 )
 from batchlens.ml.metrics import mean_predictor
 from batchlens.operators import approx, clean, control, correlation, profile, timeseries
-from batchlens.plans.reporting import observe
+from batchlens.plans.stored import Selection, is_stored, once, store_selection
 from batchlens.schema import (
     BATCH_COLUMNS,
     BREWING_PARAMETERS,
@@ -361,16 +361,22 @@ def approx_top_locations(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- model rows -------------------------------------------------------------
 
 
+def model_rows(spark: SparkSession, base_dir: str) -> Selection:
+    """The stored rows of :func:`feature_vectors`, with how many enriched rows were left out."""
+
+    def make() -> Selection:
+        return store_selection(enriched(spark, base_dir), feature_valid(), model_columns(), "feature-vectors")
+
+    return once(spark, base_dir, ("feature vectors",), make, is_stored(spark))
+
+
 def feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 16 features of every usable enriched batch, with its truncated quality as label.
 
-    Rows with a NULL or NaN feature are left out; their number is reported
-    as ``invalid_rows`` (see :func:`batchlens.plans.reporting.reported`).
+    Rows with a NULL or NaN feature are left out and counted.  The rows are
+    parsed and stored once; all models learn from that table.
     """
-    rows = observe(
-        enriched(spark, base_dir), "feature_vectors", invalid_rows=F.count_if(~feature_valid())
-    )
-    return assemble_features(rows)
+    return model_rows(spark, base_dir).rows
 
 
 def invalid_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,65 +8,42 @@ and pending-batch scores all come from one tuning run.
 
 from __future__ import annotations
 
-import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.ml.clustering import Segmentation, assign_clusters, fit_kmeans, silhouette
-from batchlens.ml.features import assemble_features, feature_valid, scale_by_stddev
+from batchlens.ml.clustering import Segmentation, assign_clusters, fit_kmeans
+from batchlens.ml.features import feature_valid, model_columns, scale_by_stddev
 from batchlens.ml.forest import TunedForest, predict, tune_forest
 from batchlens.ml.metrics import mean_predictor, regression_errors
 from batchlens.operators import clean
 from batchlens.plans.batch import feature_vectors, split_model_rows
-from batchlens.plans.reporting import observe
+from batchlens.plans.stored import Selection, once, store_selection
 from batchlens.schema import FEATURE_COLUMNS
-from batchlens.sources.tables import read_pending, table_path, table_version
-
-_lock = threading.Lock()
-_key_locks: dict[tuple, threading.Lock] = {}
-_forests: dict[tuple, TunedForest] = {}
-_segments: dict[tuple, Segmentation] = {}
-
-
-def _lock_for(key: tuple) -> threading.Lock:
-    """One lock per fitted model, so different models can be fitted at the same time."""
-    with _lock:
-        return _key_locks.setdefault(key, threading.Lock())
-
-
-def _key(spark: SparkSession, base_dir: str, *extra) -> tuple:
-    """A model is fitted again once its table has changed."""
-    path = table_path(base_dir, "brew_batches")
-    return (spark.sparkContext.applicationId, path, table_version(spark, path), *extra)
+from batchlens.sources.tables import read_pending
 
 
 def tuned_forest(spark: SparkSession, base_dir: str, seed: int = 42) -> TunedForest:
     """The forest tuned on the training side of the keyed split (fitted once per folder)."""
-    key = _key(spark, base_dir, seed)
-    with _lock_for(key):
-        if key not in _forests:
-            sides = split_model_rows(spark, base_dir, seed=seed)
-            train = sides.filter(F.col("side") == "train")
-            _forests[key] = tune_forest(train, seed=seed, feature_names=FEATURE_COLUMNS)
-        return _forests[key]
+
+    def make() -> TunedForest:
+        train = split_model_rows(spark, base_dir, seed=seed).filter(F.col("side") == "train").drop("side")
+        return tune_forest(train, seed=seed, feature_names=FEATURE_COLUMNS)
+
+    return once(spark, base_dir, ("forest", seed), make)
 
 
 def segmentation(spark: SparkSession, base_dir: str, k: int = 3, scaled: bool = False, seed: int = 42) -> Segmentation:
     """K-means on all model rows (scaled by standard deviation when asked), fitted once per folder."""
-    key = _key(spark, base_dir, k, scaled, seed)
-    with _lock_for(key):
-        if key not in _segments:
-            _segments[key] = fit_kmeans(_cluster_rows(spark, base_dir, scaled), k=k, seed=seed)
-        return _segments[key]
 
+    def make() -> Segmentation:
+        rows = feature_vectors(spark, base_dir)
+        if scaled:
+            rows = scale_by_stddev(rows).drop("features").withColumnRenamed("scaled", "features")
+        return fit_kmeans(rows, k=k, seed=seed)
 
-def _cluster_rows(spark: SparkSession, base_dir: str, scaled: bool) -> DataFrame:
-    rows = feature_vectors(spark, base_dir)
-    if scaled:
-        rows = scale_by_stddev(rows).drop("features").withColumnRenamed("scaled", "features")
-    return rows
+    return once(spark, base_dir, ("segments", k, scaled, seed), make)
 
 
 # --- forest -------------------------------------------------------------------
@@ -130,26 +107,18 @@ def quality_forest_training(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def pending_model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pending batches that can be scored: complete, enriched and with valid features.
-
-    The number of pending rows that cannot be scored is reported as
-    ``unscored_rows`` (see :func:`batchlens.plans.reporting.reported`).
-    """
+def pending_model_rows(spark: SparkSession, base_dir: str) -> Selection:
+    """Pending batches that can be scored (complete, enriched, with valid features), and how many cannot."""
     pending = read_pending(spark, base_dir)
-    ok = clean.completeness(pending)
-    rows = clean.enrich_batches(pending.withColumn("_complete", ok))
-    rows = observe(
-        rows, "score_pending_batches", unscored_rows=F.count_if(~(F.col("_complete") & feature_valid()))
-    )
-    usable = rows.filter(F.col("_complete"))
-    return assemble_features(usable, keep=["batch_id", "brew_date", "beer_style"], label=None)
+    rows = clean.enrich_batches(pending.withColumn("_complete", clean.completeness(pending)))
+    columns = model_columns(["batch_id", "brew_date", "beer_style"], label=None)
+    return store_selection(rows, F.col("_complete") & feature_valid(), columns, "pending-vectors")
 
 
 def score_pending_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted quality of every scorable pending batch from the tuned forest."""
     model = tuned_forest(spark, base_dir).model
-    scored = predict(model, pending_model_rows(spark, base_dir), out="predicted_quality")
+    scored = predict(model, pending_model_rows(spark, base_dir).rows, out="predicted_quality")
     return scored.select("batch_id", "brew_date", "beer_style", "predicted_quality")
 
 
@@ -172,18 +141,14 @@ def assign_batch_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def cluster_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean squared-Euclidean silhouette of the k-means assignment."""
     seg = segmentation(spark, base_dir)
-    assigned = assign_clusters(feature_vectors(spark, base_dir), seg.centers)
-    n = sum(seg.sizes)
-    return spark.createDataFrame([(silhouette(assigned), n)], "silhouette DOUBLE, n_rows BIGINT")
+    return spark.createDataFrame([(seg.silhouette, sum(seg.sizes))], "silhouette DOUBLE, n_rows BIGINT")
 
 
 def kmeans_batch_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Centre coordinates per cluster and feature, with cluster sizes and the silhouette."""
     seg = segmentation(spark, base_dir)
-    assigned = assign_clusters(feature_vectors(spark, base_dir), seg.centers)
-    sil = silhouette(assigned)
     rows = [
-        (i, j, FEATURE_COLUMNS[j], float(v), seg.sizes[i], sil)
+        (i, j, FEATURE_COLUMNS[j], float(v), seg.sizes[i], seg.silhouette)
         for i, c in enumerate(seg.centers)
         for j, v in enumerate(c)
     ]
@@ -195,9 +160,7 @@ def kmeans_batch_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
 def scaled_kmeans_segmentation(spark: SparkSession, base_dir: str) -> DataFrame:
     """K-means on standard-deviation-scaled features: centres, sizes and silhouette."""
     seg = segmentation(spark, base_dir, scaled=True)
-    assigned = assign_clusters(_cluster_rows(spark, base_dir, scaled=True), seg.centers)
-    sil = silhouette(assigned)
-    rows = [(i, c, seg.sizes[i], sil) for i, c in enumerate(seg.centers)]
+    rows = [(i, c, seg.sizes[i], seg.silhouette) for i, c in enumerate(seg.centers)]
     return spark.createDataFrame(rows, "cluster INT, center ARRAY<DOUBLE>, n_rows BIGINT, silhouette DOUBLE")
 
 
@@ -206,11 +169,10 @@ def kmeans_k_sweep(spark: SparkSession, base_dir: str, ks=range(2, 9), paralleli
 
     The fits are independent Spark jobs and run a few at a time.
     """
-    rows_df = feature_vectors(spark, base_dir)
 
     def one(k: int):
         seg = segmentation(spark, base_dir, k=k)
-        return (k, seg.cost, silhouette(assign_clusters(rows_df, seg.centers)), min(seg.sizes))
+        return (k, seg.cost, seg.silhouette, min(seg.sizes))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         rows = list(pool.map(one, ks))
@@ -220,4 +182,4 @@ def kmeans_k_sweep(spark: SparkSession, base_dir: str, ks=range(2, 9), paralleli
 def cluster_pending_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each scorable pending batch placed in its nearest production segment."""
     seg = segmentation(spark, base_dir)
-    return assign_clusters(pending_model_rows(spark, base_dir), seg.centers).select("batch_id", "cluster", "distance")
+    return assign_clusters(pending_model_rows(spark, base_dir).rows, seg.centers).select("batch_id", "cluster", "distance")

@@ -5,13 +5,13 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from batchlens.operators import exports
 from batchlens.schema import BATCH_COLUMNS, BATCH_SCHEMA, LANDING_SCHEMA
+from batchlens.sources.tables import read_if_written
 
 _PROVENANCE = [LANDING_SCHEMA["file_name"], LANDING_SCHEMA["line_no"], LANDING_SCHEMA["arrived_at"]]
 _ROWS = T.StructType([*BATCH_SCHEMA.fields, *_PROVENANCE])
@@ -34,12 +34,7 @@ class ExportStore:
 
     def _read(self, table: str, schema: T.StructType) -> DataFrame:
         schema = T.StructType([*schema.fields, T.StructField("run", T.StringType())])
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
-        except AnalysisException as error:  # nothing written yet
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
+        return read_if_written(self.spark, f"{self.path}/{table}", schema)
 
     def _commits(self) -> DataFrame:
         return self._read("commits", T.StructType([T.StructField("at", T.LongType())]))
