@@ -7,7 +7,6 @@ same answer with ANSI mode on or off.
 
 from batchlens.functions.dates import brew_day, brew_month, brew_timestamp, month_start
 from batchlens.functions.numeric import (
-    is_missing,
     is_present,
     nan_to_null,
     parse_decimal,
@@ -21,7 +20,6 @@ __all__ = [
     "brew_timestamp",
     "format_fixed",
     "format_vector",
-    "is_missing",
     "is_present",
     "month_start",
     "nan_to_null",

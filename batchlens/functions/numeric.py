@@ -27,10 +27,6 @@ def nan_to_null(col: Column) -> Column:
     return F.when(~F.isnan(col), col)
 
 
-def is_missing(col: Column, is_double: bool) -> Column:
-    """True when the value is NULL, or NaN for a floating-point column."""
-    return (col.isNull() | F.isnan(col)) if is_double else col.isNull()
-
-
 def is_present(col: Column, is_double: bool) -> Column:
+    """False when the value is NULL, or NaN for a floating-point column."""
     return col.isNotNull() & ~F.isnan(col) if is_double else col.isNotNull()

@@ -20,6 +20,11 @@ def completeness(df: DataFrame, subset: Sequence[str] | None = None) -> Column:
     return reduce(lambda a, b: a & b, [is_present(F.col(c), c in doubles) for c in cols])
 
 
+def rename_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rename all columns by position."""
+    return df.toDF(*names)
+
+
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Keep rows that have every field present; exact copies all stay.
 

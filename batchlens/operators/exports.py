@@ -14,11 +14,13 @@ code generation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from batchlens.functions.dates import brew_timestamp
 from batchlens.schema import BATCH_COLUMNS, BATCH_TYPES, EXPORT_HEADER
 
 # One CSV field: a quoted field with doubled quotes inside, or unquoted text.
@@ -85,6 +87,18 @@ def field_fits(value: Column, code: Column) -> Column:
     )
 
 
+def type_bits(value: Column) -> Column:
+    """The types that a text fits, added up: 1 INT, 2 BIGINT, 4 DOUBLE, 8 TIMESTAMP."""
+    is_int = value.rlike(INT_PATTERN)
+    fits = {
+        1: is_int & value.try_cast("int").isNotNull(),
+        2: is_int & value.try_cast("bigint").isNotNull(),
+        4: value.rlike(DOUBLE_PATTERN),
+        8: value.rlike(TIMESTAMP_PATTERN) & brew_timestamp(value).isNotNull(),
+    }
+    return reduce(Column.__add__, [F.when(fit, bit).otherwise(0) for bit, fit in fits.items()])
+
+
 def parse_lines(lines: DataFrame, columns: Sequence[str] = BATCH_COLUMNS) -> DataFrame:
     """Parse data lines (not headers) into typed columns plus ``reject_reason`` (NULL when valid).
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlens.functions.text import format_fixed, format_vector
-from batchlens.operators import exports
+from batchlens.operators import exports, profile
 from batchlens.plans import batch, models
 from batchlens.schema import BATCH_COLUMNS
 from batchlens.session import scratch_path
+from batchlens.sources.csv_folder import merge_csv_folder
 from batchlens.sources.tables import read_landing_lines, table_path
 
 #: The tables that a run writes, each named for what it holds.
@@ -32,7 +33,10 @@ RESULTS = {
     "control_chart": batch.batch_control_chart,
     "out_of_control_months": batch.out_of_control_months,
     "control_status": batch.control_status,
-    "split_counts": lambda spark, data_dir: batch.train_test_split(spark, data_dir).groupBy("side").count(),
+    "split_counts": lambda spark, data_dir: profile.row_count(batch.train_test_split(spark, data_dir), ["side"]),
+    "first_predictions": lambda spark, data_dir: profile.first_rows(
+        models.predict_test_quality(spark, data_dir), 10, [F.col("batch_id"), F.col("label"), F.col("prediction")]
+    ),
     "model_errors": models.quality_model_errors,
     "feature_importance": models.forest_feature_importance,
     "silhouette": models.cluster_silhouette,
@@ -90,6 +94,17 @@ def brewery_analysis_run(spark: SparkSession, base_dir: str, output_dir: str | N
     return run_analysis(spark, base_dir, output_dir or scratch_path(spark, "analysis"))
 
 
+def analyse_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
+    """The whole job over a folder of CSV files with header lines; returns the written report's lines.
+
+    The files may differ in columns, their order and header case.  The loaded
+    records and the quarantine of damaged ones stay in ``output_dir``/loaded.
+    """
+    loaded = f"{output_dir.rstrip('/')}/loaded"
+    merge_csv_folder(spark, csv_dir, loaded).select(*BATCH_COLUMNS).write.parquet(table_path(loaded, "brew_batches"))
+    return run_analysis(spark, loaded, output_dir)
+
+
 def store_exports(spark: SparkSession, lines: DataFrame, data_dir: str) -> None:
     """Parse delivered CSV lines into a new data folder: its batch records, and a quarantine of bad lines."""
     parsed = exports.export_rows(lines).persist()
@@ -131,7 +146,7 @@ def csv_analysis_run(spark: SparkSession, base_dir: str, output_dir: str | None
             "concat(metric, ' ', date_format(month, 'yyyy-MM'))",
             "value",
         ),
-        section("split_counts", "split", side, "side", estimate="count"),
+        section("split_counts", "split", side, "side", estimate="n"),
         errors,
         section("feature_importance", "importance", F.col("position"), "feature", estimate="importance"),
         section("silhouette", "silhouette", F.lit(1), "'silhouette'", estimate="silhouette"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from batchlens.functions.dates import brew_timestamp
 from batchlens.operators import exports
 from batchlens.schema import BATCH_COLUMNS, BATCH_TYPES, EXPORT_HEADER, type_name
 from batchlens.session import scratch_path
@@ -72,14 +71,7 @@ def infer_export_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
     def fits(v):
-        is_int = v.rlike(exports.INT_PATTERN)
-        bits = (
-            F.when(is_int & v.try_cast("int").isNotNull(), 1).otherwise(0)
-            + F.when(is_int & v.try_cast("bigint").isNotNull(), 2).otherwise(0)
-            + F.when(v.rlike(exports.DOUBLE_PATTERN), 4).otherwise(0)
-            + F.when(v.rlike(exports.TIMESTAMP_PATTERN) & brew_timestamp(v).isNotNull(), 8).otherwise(0)
-        )
-        return F.when(v.isNull() | (v == ""), F.lit(15)).otherwise(bits)
+        return F.when(v.isNull() | (v == ""), F.lit(15)).otherwise(exports.type_bits(v))
 
     per_field = fields.select(F.posexplode(F.transform("_f", fits)).alias("pos", "bits"))
     agg = per_field.groupBy("pos").agg(

@@ -111,7 +111,3 @@ def double_columns(df_or_fields) -> list[str]:
     """Names of the DOUBLE columns of a DataFrame (or of a list of fields)."""
     fields = df_or_fields.schema.fields if hasattr(df_or_fields, "schema") else df_or_fields
     return [f.name for f in fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-
-
-def text_columns(df) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]

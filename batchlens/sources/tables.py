@@ -1,9 +1,7 @@
-"""Reading the batch tables from Parquet or CSV.
+"""Reading the tables of a data folder.
 
 Parquet reads keep Spark's column pruning and filter push-down: a query
-that needs two columns only reads two columns.  CSV reads accept either the
-declared 20-column schema (one pass, no inference) or inference, which costs
-an extra pass over the files and may type text columns as timestamps.
+that needs two columns only reads two columns.
 """
 
 from __future__ import annotations
@@ -12,8 +10,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from batchlens.schema import BATCH_COLUMNS, BATCH_SCHEMA
-
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -58,30 +54,3 @@ def read_pending(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_landing_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw lines of the delivered CSV export files (``landing_lines``)."""
     return read_table(spark, base_dir, "landing_lines")
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header, types inferred from the data; names lower-cased."""
-    df = spark.read.csv(path, header=True, inferSchema=True)
-    return df.toDF(*[c.lower() for c in df.columns])
-
-
-def read_csv_typed(spark: SparkSession, path: str, schema=BATCH_SCHEMA) -> DataFrame:
-    """CSV with a header, read against the declared schema without inference.
-
-    Fields that do not fit their type become NULL (PERMISSIVE mode), so a
-    dirty file never fails the read.
-    """
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("nanValue", "NaN")
-        .option("enforceSchema", True)
-        .csv(path)
-    )
-
-
-def rename_columns(df: DataFrame, names=BATCH_COLUMNS) -> DataFrame:
-    """Rename all columns by position."""
-    return df.toDF(*names)

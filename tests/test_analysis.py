@@ -37,6 +37,31 @@ def test_run_writes_tables_and_report(spark, run):
     assert all(line.startswith(f"Cluster {i} Center: [") for i, line in enumerate(lines[4:], 1))
 
 
+def test_report_numbers_have_four_decimals(spark):
+    report = analysis.model_report(spark, 1.23456, 0.5, [[1.0, -2.00004], [1234567.891, 3.0]]).orderBy("line_no")
+    assert [tuple(r) for r in report.collect()] == [
+        (1, "Model Output"),
+        (2, "Test RMSE: 1.2346"),
+        (3, "Test MAE: 0.5000"),
+        (4, "Cluster Centers:"),
+        (5, "Cluster 1 Center: [1.0000, -2.0000]"),
+        (6, "Cluster 2 Center: [1234567.8910, 3.0000]"),
+    ]
+
+
+def test_csv_folder_is_analysed_like_the_table_it_holds(spark, small_dir, tmp_path, monkeypatch):
+    names = ["row_counts", "first_predictions", "model_errors"]
+    monkeypatch.setattr(analysis, "RESULTS", {n: analysis.RESULTS[n] for n in names})
+    batches = batch.read_batches(spark, small_dir)
+    batches.repartition(3).write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(tmp_path / "csv"))
+    report = analysis.analyse_csv_folder(spark, str(tmp_path / "csv"), str(tmp_path / "out")).collect()
+    expected = analysis.run_analysis(spark, small_dir, str(tmp_path / "direct")).collect()
+    assert report == expected
+    for name in names[:2]:  # the errors agree as the report prints them; their last digits depend on the order of sums
+        assert sorted(spark.read.parquet(str(tmp_path / "out" / name)).collect()) == sorted(spark.read.parquet(str(tmp_path / "direct" / name)).collect())
+    assert spark.read.parquet(str(tmp_path / "out" / "first_predictions")).count() == 10
+
+
 def test_report_is_never_overwritten(spark, run):
     report = analysis.model_report(spark, 1.0, 0.5, [[1.0], [2.0]])
     with pytest.raises(AnalysisException):

@@ -9,7 +9,7 @@ from batchlens.operators import clean, control, correlation, profile, timeseries
 from batchlens.ml.clustering import assign_clusters, silhouette
 from batchlens.ml.metrics import regression_errors
 from batchlens.plans.batch import brew_order, with_brew_dates
-from batchlens.sources.tables import read_csv_typed
+from batchlens.sources.csv_folder import read_csv_typed
 
 # Invented batch records covering ties, short and malformed ratios, zero
 # volume, an exact copy, a missing style, a missing date and a NaN.
@@ -172,7 +172,7 @@ def test_pipeline_scores_plain_tables(raw):
 def test_inferred_read_types_the_date_column(spark, tmp_path):
     from pyspark.sql import types as T
 
-    from batchlens.sources.tables import read_csv_inferred
+    from batchlens.sources.csv_folder import read_csv_inferred
 
     path = tmp_path / "batches.csv"
     path.write_text(GOLDEN_CSV)
