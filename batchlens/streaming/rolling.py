@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from batchlens.functions.dates import brew_timestamp
 from batchlens.operators import clean, exports, timeseries
 from batchlens.schema import BATCH_COLUMNS
-from batchlens.streaming.ingest import parsed_stream, write_epoch
+from batchlens.streaming.ingest import run_on_deliveries, write_epoch
 
 ORDER_COLUMNS = ["brew_ts", "batch_id", "total_sales", "brew_date"]
 ROW_COLUMNS = ["file_name", "line_no", "batch_id", "brew_date", "total_sales", "brew_ts"]
@@ -70,8 +70,8 @@ def rolling_sales_stream(
 ) -> StreamingQuery:
     """Run the rolling statistics over a stream of export lines."""
 
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        valid = exports.valid_rows(batch).select(*BATCH_COLUMNS, "file_name", "line_no")
+    def work(parsed: DataFrame, epoch_id: int) -> None:
+        valid = exports.valid_rows(parsed).select(*BATCH_COLUMNS, "file_name", "line_no")
         complete = clean.drop_incomplete(valid, BATCH_COLUMNS)
         new_rows = complete.withColumn("brew_ts", brew_timestamp(F.col("brew_date"))).select(*ROW_COLUMNS).persist()
         try:
@@ -79,9 +79,7 @@ def rolling_sales_stream(
         finally:
             new_rows.unpersist()
 
-    writer = parsed_stream(lines).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return run_on_deliveries(lines, work, checkpoint_dir, available_now)
 
 
 def current_rolling(spark: SparkSession, stats_dir: str) -> DataFrame:
