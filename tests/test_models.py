@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from batchlens.ml import forest
 from batchlens.ml.clustering import assign_clusters
 from batchlens.plans import batch, models
 
@@ -91,3 +92,30 @@ def test_pending_batches(spark, folder):
     clustered = models.cluster_pending_batches(spark, folder)
     assert scored.count() == clustered.count() > 0
     assert scored.filter(F.col("predicted_quality").isNull()).count() == 0
+
+
+def _noisy_rows(spark, n=600):
+    values = F.array(*[F.rand(seed=i) for i in range(4)])
+    rows = spark.range(n).withColumnRenamed("id", "batch_id").withColumn("features", values)
+    return rows.select("batch_id", F.lit("2021-01-01").alias("brew_date"), (F.col("features")[0] * 9).cast("int").alias("label"), "features").localCheckpoint()
+
+
+def test_one_fit_for_each_depth_and_fold_gives_forests_of_every_size(spark, monkeypatch):
+    fits, fit = [], forest.RandomForestRegressor.fit
+    monkeypatch.setattr(forest.RandomForestRegressor, "fit", lambda self, data: fits.append(self.getNumTrees()) or fit(self, data))
+    tuned = forest.tune_forest(_noisy_rows(spark), trees=(3, 5), depths=(2, 4))
+    assert len(fits) == 2 * 3 + 1 and fits[-1] == tuned.best.num_trees
+    assert [(g.num_trees, g.max_depth) for g in tuned.grid] == [(3, 2), (3, 4), (5, 2), (5, 4)]
+    assert tuned.train_rows == 600
+
+
+def test_errors_of_all_trees_are_those_of_the_forest(spark):
+    data = forest.training_frame(_noisy_rows(spark))
+    model = forest.forest(5, 4).fit(data)
+    own = model.transform(data).agg(F.sqrt(F.avg((F.col("label_d") - F.col("prediction")) ** 2))).first()[0]
+    smaller, whole = forest.errors_by_size(model, data, [2, 5])
+    assert math.isclose(whole, own, rel_tol=1e-9) and smaller != whole
+
+
+def test_training_tasks_are_few_for_large_tables():
+    assert [forest.training_tasks(n) for n in (0, 100_000, 1_440_000, 14_400_000)] == [1, 7, 48, 55]
