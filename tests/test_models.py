@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from batchlens.ml import forest
+from batchlens.ml import clustering, forest
 from batchlens.ml.clustering import assign_clusters
 from batchlens.plans import batch, models
 
@@ -119,3 +119,11 @@ def test_errors_of_all_trees_are_those_of_the_forest(spark):
 
 def test_training_tasks_are_few_for_large_tables():
     assert [forest.training_tasks(n) for n in (0, 100_000, 1_440_000, 14_400_000)] == [1, 7, 48, 55]
+
+
+def test_the_sweep_lays_the_rows_out_once(spark, folder, monkeypatch):
+    layouts, lay_out = [], clustering.training_frame
+    monkeypatch.setattr(clustering, "training_frame", lambda rows: layouts.append(1) or lay_out(rows))
+    sweep = models.kmeans_k_sweep(spark, folder, ks=(2, 4, 5)).collect()
+    assert len(layouts) == 1
+    assert [r["k"] for r in sweep] == [2, 4, 5] and all(r["cost"] >= 0 and r["smallest_cluster"] >= 1 for r in sweep)
