@@ -105,3 +105,18 @@ def test_revision_changes_match_versions(spark, small_dir):
     old_keys = {r["batch_id"] for r in batches.select("batch_id").distinct().collect()}
     assert all(r["batch_id"] in old_keys for r in changes)
     assert all(r["n_old_rows"] >= 1 for r in changes)
+
+
+def test_numbers_at_the_edge_of_their_types_are_judged_one_by_one(spark):
+    lines = {
+        GOOD.replace(",12,", ',"12",'): None,
+        GOOD.replace(",12,", ",2147483647,"): None,
+        GOOD.replace(",12,", ",2147483648,"): "invalid fermentation_time",
+        GOOD.replace(",12,", ", 12,"): "invalid fermentation_time",
+        GOOD.replace("18.5", "+.5e-3"): None,
+        GOOD.replace("18.5", '"n/a"'): "invalid temperature",
+        "9223372036854775807" + GOOD[1:]: None,
+        "9223372036854775808" + GOOD[1:]: "invalid batch_id",
+    }
+    frame = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert {r.line: r.reject_reason for r in ops.parse_lines(frame).collect()} == lines
