@@ -7,8 +7,9 @@ item is laid over the document and the equal words are counted; enough of
 them make a leak, and so does a long enough excerpt, however small its share
 of the item.
 
-Wording that very many items share, such as an instruction, tells nothing
-about any of them: its seeds are not joined, and it makes no excerpt.
+Wording that very many items share, such as an instruction, makes no excerpt
+of any of them.  It counts like all other words where a document may hold
+most of an item.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ MIN_OVERLAP = 0.8
 MIN_STRETCH = 13
 #: Words inserted or left out may shift the rest of an item by so much.
 MAX_SHIFT = 5
-#: Differing items that may share a seed; what more of them share is common wording.
+#: Differing items that may share the wording of an excerpt.
 MOST_SHARED = 50
 #: Size of the bitmap that tells which seeds items may have (8 MB), and its bits for each seed.
 FILTER_BITS, PROBES = 26, 2
@@ -118,11 +119,10 @@ def item_words(benchmark: DataFrame) -> DataFrame:
     return written_table(items.mapInPandas(rows, "item_id bigint, wording bigint, words binary"), "benchmark-words")
 
 
-def telling_seeds(items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The seeds to find the differing ``items`` by, and each item's places of common wording.
+def item_seeds(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All seeds of the differing ``items``, and the places of wording that over ``MOST_SHARED`` items share.
 
-    Seeds that over ``MOST_SHARED`` items have are left out.  An item that
-    has no others keeps its rarest one.
+    Items without such wording have no row in the second table.
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -134,17 +134,9 @@ def telling_seeds(items: DataFrame) -> tuple[DataFrame, DataFrame]:
                 yield pd.DataFrame({"wording": batch["wording"].to_numpy()[item], "seed": seeds.view(np.int64), "place": at - firsts[item], "mask": number})
 
     seeds = written_table(items.mapInPandas(rows, "wording bigint, seed bigint, place bigint, mask int"), "benchmark-seeds")
-    shared = seeds.select("wording", "seed").distinct().groupBy("seed").agg(F.count("*").alias("items"))
-    seeds = written_table(seeds.join(shared, "seed"), "counted-seeds")
-    known = seeds.groupBy("wording").agg(
-        F.min("items").alias("fewest"),
-        F.min(F.struct("items", "mask", "place")).alias("rarest"),
-        F.collect_list(F.when((F.col("items") > MOST_SHARED) & (F.col("mask") == 0), F.col("place"))).alias("common"),
-    )
-    chosen = seeds.join(known.drop("common"), "wording").where(
-        (F.col("items") <= MOST_SHARED) | ((F.col("fewest") > MOST_SHARED) & (F.struct("items", "mask", "place") == F.col("rarest")))
-    )
-    return written_table(chosen.select("wording", "seed", "place"), "telling-seeds"), known.select("wording", "common")
+    shared = seeds.where("mask = 0").select("wording", "seed").distinct().groupBy("seed").count().where(F.col("count") > MOST_SHARED)
+    common = seeds.where("mask = 0").join(shared, "seed").groupBy("wording").agg(F.collect_list("place").alias("common"))
+    return seeds.select("wording", "seed", "place"), written_table(common, "common-wording")
 
 
 def seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -207,12 +199,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = item_words(benchmark)
     differing = written_table(items.groupBy("wording").agg(F.first("words").alias("words")), "benchmark-wordings")
-    seeds, common = telling_seeds(differing)
+    seeds, common = item_seeds(differing)
     hit = written_table(documents_hit(documents, seed_filter(seeds)), "documents-hit")
 
     found = hit.select("row_no", F.inline(F.arrays_zip("seeds", "places"))).withColumnRenamed("places", "at").join(seeds, F.col("seeds") == F.col("seed"))
     pairs = found.groupBy("row_no", "wording").agg(F.sort_array(F.collect_set(F.col("at") - F.col("place"))).alias("shifts"))
-    compared = pairs.join(differing, "wording").join(common, "wording")
+    compared = pairs.join(differing, "wording").join(common, "wording", "left").withColumn("common", F.coalesce("common", F.array().cast("array<bigint>")))
     several = F.ceil(F.count("*").over(Window.partitionBy("row_no")) / ITEMS_AT_ONCE)
     compared = compared.withColumn("part", F.pmod(F.xxhash64("wording"), several))
     compared = compared.groupBy("row_no", "part").agg(F.collect_list(F.struct("wording", "words", "common", "shifts")).alias("items"))

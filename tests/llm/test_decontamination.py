@@ -52,6 +52,16 @@ def test_wording_that_many_items_share_is_no_leak(spark):
     assert {(r.doc_id, r.item_id) for r in found if r.item_id >= 9000} == {(d, i) for d in (1, 2) for i in (9000, 9001)}
 
 
+def test_items_are_found_however_many_share_most_of_their_words(spark):
+    rng = random.Random(8)
+    question = "which of the four answers below names the river that flows through the old town of"
+    items = [(k, f"{question} place{k} and valley{k}") for k in range(60)]
+    documents = [(1, f"{_text(rng, 30)} {question} somewhere and elsewhere"), (2, _text(rng, 50))]
+    for n in (40, 60):
+        found = decontaminate.find_leaks(*_frames(spark, documents, items[:n])).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == {(1, k) for k in range(n)}
+
+
 def test_repeated_rows_long_texts_and_further_columns(spark):
     rng = random.Random(7)
     item = _text(rng, 30)
