@@ -39,6 +39,8 @@ MOST_SHARED = 50
 FILTER_BITS, PROBES = 26, 2
 #: Items that a document is compared with at a time.
 ITEMS_AT_ONCE = 64
+#: Bytes of text whose words are hashed together, each byte taking some fifty of memory.
+TEXT_AT_ONCE = 1_000_000
 
 
 def _seeds(words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -157,7 +159,7 @@ def documents_hit(documents: DataFrame, bitmap: np.ndarray) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             data = encoded(batch["text"])
-            for a, b in slices(data):
+            for a, b in slices(data, TEXT_AT_ONCE):
                 words, firsts = word_hashes(data[a:b], BARE_WORDS)
                 places, found = [], []
                 for at, seeds in _seeds(words, firsts):
@@ -183,6 +185,25 @@ def _hit_rows(batch: pd.DataFrame, firsts: np.ndarray, at: np.ndarray, seeds: np
     return pd.DataFrame({"row_no": numbers, "doc_id": hit["doc_id"].to_numpy(), "text": hit["text"].to_numpy(), "places": lists[0], "seeds": lists[1]})
 
 
+def laid_over(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The leaks among documents (doc_id, text) and the ``items`` that each may hold."""
+    for batch in batches:
+        data = encoded(batch["text"])
+        for begin, end in slices(data, TEXT_AT_ONCE):
+            words, firsts = word_hashes(data[begin:end], BARE_WORDS)
+            part, leaks = batch.iloc[begin:end], []
+            for doc_id, items, a, b in zip(part["doc_id"], part["items"], firsts, firsts[1:], strict=False):
+                for item in items:
+                    wanted = np.frombuffer(item["words"], np.uint64)
+                    places = np.zeros(len(wanted), bool)
+                    for k in MASKS[0]:
+                        places[np.array(item["common"], np.int64) + k] = True
+                    leak = overlap(words[a:b], wanted, places, [int(s) for s in item["shifts"]])
+                    if leak:
+                        leaks.append((doc_id, item["wording"], leak[1], len(wanted), leak[0]))
+            yield pd.DataFrame(leaks, columns=["doc_id", "wording", "first_word", "n_words", "overlap"])
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that documents hold: one row per doc_id and item_id.
 
@@ -209,23 +230,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     compared = compared.withColumn("part", F.pmod(F.xxhash64("wording"), several))
     compared = compared.groupBy("row_no", "part").agg(F.collect_list(F.struct("wording", "words", "common", "shifts")).alias("items"))
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            words, firsts = word_hashes(encoded(batch["text"]), BARE_WORDS)
-            leaks = []
-            for doc_id, items, a, b in zip(batch["doc_id"], batch["items"], firsts, firsts[1:], strict=False):
-                for item in items:
-                    wanted = np.frombuffer(item["words"], np.uint64)
-                    places = np.zeros(len(wanted), bool)
-                    for k in MASKS[0]:
-                        places[np.array(item["common"], np.int64) + k] = True
-                    leak = overlap(words[a:b], wanted, places, [int(s) for s in item["shifts"]])
-                    if leak:
-                        leaks.append((doc_id, item["wording"], leak[1], len(wanted), leak[0]))
-            yield pd.DataFrame(leaks, columns=["doc_id", "wording", "first_word", "n_words", "overlap"])
-
     leaks = hit.select("row_no", "doc_id", "text").join(compared, "row_no").drop("row_no", "part")
-    leaks = leaks.mapInPandas(rows, "doc_id bigint, wording bigint, first_word bigint, n_words bigint, overlap double")
+    leaks = leaks.mapInPandas(laid_over, "doc_id bigint, wording bigint, first_word bigint, n_words bigint, overlap double")
     # Only leaks are grouped: a document or item given twice reports once.
     return leaks.join(items.select("item_id", "wording"), "wording").groupBy("doc_id", "item_id").agg(
         F.min_by("first_word", F.struct(-F.col("overlap"), "first_word")).alias("first_word"),

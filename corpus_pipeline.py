@@ -41,8 +41,12 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The numbered ``docs`` but for those whose numbers ``rows`` holds as doc_id."""
-    return docs.join(rows.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").drop(ROW)
+    """The numbered ``docs`` but for those whose numbers ``rows`` holds as doc_id.
+
+    The numbers are written first: few of them are then broadcast, and the texts are not shuffled.
+    """
+    dropped = written_table(rows.select(F.col("doc_id").alias(ROW)).distinct(), "dropped-rows")
+    return docs.join(dropped, ROW, "left_anti").drop(ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

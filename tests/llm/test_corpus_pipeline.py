@@ -53,6 +53,14 @@ def test_rows_with_benchmark_items_go(spark, documents, small_dir):
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(clean)
 
 
+def test_dropping_few_rows_shuffles_no_texts(spark):
+    docs = spark.range(50_000_000).selectExpr("id AS _row_number", "CAST(id AS STRING) AS text")
+    few = spark.range(50_000_000).where("id IN (3, 4)").withColumnRenamed("id", "doc_id")
+    kept = corpus_pipeline.without(docs.where("_row_number < 6"), few)
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.text for r in kept.collect()) == ["0", "1", "2", "5"]
+
+
 def test_secrets_are_masked_and_all_rows_stay(spark, documents, small_dir):
     rows = [(1, "the password: hunter2hunter2 is out"), (1, "nothing here"), (None, "token=abcdef123456"), (None, None)]
     masked = STAGES["secret masking"](spark, _planted(spark, documents, rows), small_dir).collect()

@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 
 from batchlens.llm import decontaminate
 from batchlens.llm.words import BARE_WORDS, word_hashes
@@ -74,3 +75,15 @@ def test_repeated_rows_long_texts_and_further_columns(spark):
     assert sorted((r.doc_id, r.item_id, r.first_word, r.n_words, r.overlap) for r in found) == [
         (1, 5, 0, 30, 1.0), (1, 6, 0, 30, 1.0), (2, 5, 200_000, 30, 1.0), (2, 6, 200_000, 30, 1.0)
     ]
+
+
+def test_texts_are_compared_a_few_at_a_time(monkeypatch):
+    rng = random.Random(9)
+    texts = [_text(rng, 60_000) for _ in range(8)]
+    item = {"wording": 5, "words": word_hashes([" ".join(texts[6].split()[50:80]).encode()], BARE_WORDS)[0].tobytes(), "common": [], "shifts": [50]}
+    hashed = []
+    monkeypatch.setattr(decontaminate, "word_hashes", lambda data, table: hashed.append(sum(map(len, data))) or word_hashes(data, table))
+    batch = pd.DataFrame({"doc_id": range(8), "text": texts, "items": [[item]] * 8})
+    found = [leak for leaks in decontaminate.laid_over([batch]) for leak in leaks.to_numpy().tolist()]
+    assert found == [[6, 5, 50, 30, 1.0]]
+    assert max(hashed) <= decontaminate.TEXT_AT_ONCE < sum(hashed)
