@@ -36,8 +36,9 @@ PIECE = pa.schema(
 )
 #: Pieces travel in compressed Arrow tables, one for each task and range of keys.
 PACKED = "part bigint, pieces binary"
-#: Pieces that a task compares at a time, rounded up to whole keys.
-PIECES_AT_ONCE = 60_000
+#: Bytes of pieces that a task compares at a time, rounded up to whole keys.  Comparing takes
+#: about a hundred times their memory.
+COMPARED_BYTES = 1_000_000
 #: Pieces that one key may gather; windows of a more common key travel one by one.
 MOST_PIECES = 20_000
 #: Largest bitmap of repeated keys (128 MB), and the text that one page of it stands for.
@@ -283,6 +284,16 @@ def cut_pieces(documents: DataFrame, units: Units, window: int, gram: int, withi
 Finder = Callable[[list[bytes], np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
+def whole_keys(keys: np.ndarray, lengths: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of sorted ``keys`` with about ``most`` bytes each; none parts equal keys."""
+    filled, at = np.cumsum(lengths), 0
+    while at < len(keys):
+        full = int(np.searchsorted(filled, filled[at] - lengths[at] + most))
+        upto = int(np.searchsorted(keys, keys[min(full, len(keys) - 1)], "right"))
+        yield at, upto
+        at = upto
+
+
 def repeated_spans(pieces: DataFrame, find: Finder, window: int) -> DataFrame:
     """The repeated units of every document: doc_id and ``spans``, an array of (start, end)."""
 
@@ -309,11 +320,8 @@ def repeated_spans(pieces: DataFrame, find: Finder, window: int) -> DataFrame:
             table = table.filter(pa.compute.invert(known)).combine_chunks()
             order = np.argsort(table["key"].to_numpy(), kind="stable")
             key = table["key"].to_numpy()[order]
-            at = 0
-            while at < len(order):
-                upto = int(np.searchsorted(key, key[min(at + PIECES_AT_ONCE, len(order)) - 1], "right"))
+            for at, upto in whole_keys(key, pa.compute.binary_length(table["content"]).to_numpy()[order], COMPARED_BYTES):
                 found += compared(table.take(order[at:upto]))
-                at = upto
             for doc_id, start, length in found:
                 yield pd.DataFrame({"doc_id": doc_id, "start": start, "stop": start + length})
 

@@ -48,7 +48,7 @@ def sort_suffixes(data: np.ndarray, words: np.ndarray, starts: np.ndarray, induc
     An ``induced`` suffix is larger than its successor, which is the next start.
     """
     here = data[starts]
-    direct = np.flatnonzero(~induced)
+    direct = np.flatnonzero(~induced).astype(starts.dtype)
     columns = [words[np.minimum(starts[direct] + k, len(data))] for k in COLUMNS]
     direct = direct[np.lexsort(columns[::-1])]
     bounds = np.searchsorted(here[direct], np.arange(257))
@@ -80,10 +80,12 @@ def find_repeats(contents: list[bytes], docs: np.ndarray, _: np.ndarray) -> tupl
     n = behind + 1 - offsets[:-1]
     falling = bool((behind + 1 >= offsets[1:]).any())
     n = windows if falling else n
-    piece = np.repeat(np.arange(len(contents)), n)
-    first = np.cumsum(n) - n
-    inside = np.arange(len(piece)) - first[piece]
-    starts, real = offsets[piece] + inside, inside < windows[piece]
+    # Places take half the memory unless the text is very long.
+    number = np.int32 if len(data) < 1 << 30 else np.int64
+    piece = np.repeat(np.arange(len(contents), dtype=number), n)
+    first = (np.cumsum(n) - n).astype(number)
+    inside = np.arange(len(piece), dtype=number) - first[piece]
+    starts, real = offsets.astype(number)[piece] + inside, inside < windows[piece]
     follows = np.append(piece[1:] == piece[:-1], False)
     # Where a piece falls byte by byte to its end, nothing can be induced.
     induced = np.zeros(len(starts), bool) if falling else follows & (data[starts] > data[np.minimum(starts + 1, len(data) - 1)])

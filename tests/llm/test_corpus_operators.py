@@ -101,6 +101,13 @@ def test_no_key_gathers_the_surroundings_of_a_common_passage(spark, monkeypatch,
     assert keys and max(keys.values()) <= 50
 
 
+def test_keys_are_compared_a_few_bytes_at_a_time():
+    keys, lengths = np.array([1, 2, 2, 2, 3, 4, 9], np.uint64), np.array([60, 60, 900, 60, 10, 10, 500])
+    assert list(passages.whole_keys(keys, lengths, 100)) == [(0, 4), (4, 7)]
+    assert list(passages.whole_keys(np.arange(6), np.full(6, 40), 100)) == [(0, 3), (3, 6)]
+    assert list(passages.whole_keys(keys[:0], lengths[:0], 100)) == []
+
+
 @pytest.mark.parametrize("width", [4, 5])
 def test_near_duplicate_groups_equal_all_pairs(documents, texts, nothing, width):
     sets, root = {}, {i: i for i in texts}
