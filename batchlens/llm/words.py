@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 
 #: Texts are handled together until they hold this many bytes.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 250_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _M1, _M2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)

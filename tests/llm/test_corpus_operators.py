@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -108,6 +109,20 @@ def test_keys_are_compared_a_few_bytes_at_a_time():
     assert list(passages.whole_keys(keys[:0], lengths[:0], 100)) == []
 
 
+def test_shingling_needs_little_memory():
+    rng = random.Random(5)
+    texts = [_sentence(rng, 300).encode() for _ in range(1500)]
+    assert sum(map(len, texts)) > 2_000_000
+    tracemalloc.start()
+    try:
+        sizes = [len(s) for s in near_dedup.shingle_sets(texts, 5)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(sizes) == len(texts)
+    assert peak < 40_000_000
+
+
 @pytest.mark.parametrize("width", [4, 5])
 def test_near_duplicate_groups_equal_all_pairs(documents, texts, nothing, width):
     sets, root = {}, {i: i for i in texts}
