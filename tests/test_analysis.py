@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from batchlens.operators import clean
 from batchlens.plans import analysis, batch, diagnostics, models
+from batchlens.schema import BATCH_SCHEMA, CATEGORY_COLUMNS
 from batchlens.sources.tables import table_path
 
 
@@ -94,3 +95,11 @@ def test_tidying_twice_changes_nothing(spark, odd_dir):
     once = diagnostics.clean_batch_table(spark, odd_dir)
     twice = diagnostics.tidy_batches(clean.drop_incomplete(once.drop("brew_month")))
     assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
+
+
+def test_records_of_a_common_name_are_not_gathered(spark, capsys):
+    values = {c: F.concat(F.lit("Name "), (F.col("id") % 3).cast("string")) for c in CATEGORY_COLUMNS}
+    rows = spark.range(1_000_000).select(*[values.get(f.name, F.col("id").cast("string").try_cast(f.dataType)).alias(f.name) for f in BATCH_SCHEMA])
+    diagnostics.tidy_batches(rows).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
